@@ -7,6 +7,8 @@ views named like the tables. ``python -m orderlens`` runs jobs by name.
 
 from __future__ import annotations
 
+from orderlens.plans import integrity as i
+from orderlens.plans import marts as m
 from orderlens.plans import validation as v
 
 JOBS = {
@@ -31,6 +33,18 @@ JOBS = {
     "before_purchase_counts": v.before_purchase_counts,
     "before_purchase_by_status": v.before_purchase_by_status,
     "delivered_before_carrier": v.delivered_before_carrier,
+    "duplicate_audit": i.duplicate_audit,
+    "drop_exact_duplicates": i.drop_exact_duplicates,
+    "dimension_key_uniqueness": i.dimension_key_uniqueness,
+    "orphan_records": i.orphan_records,
+    "order_date_range": i.order_date_range,
+    "join_inflation": i.join_inflation,
+    "repeat_purchase_rate": i.repeat_purchase_rate,
+    "geolocation_by_zip": i.geolocation_by_zip,
+    "order_quality_flags": m.order_quality_flags,
+    "latest_review_per_order": m.latest_review_per_order,
+    "order_mart": m.order_mart,
+    "customer_mart": m.customer_mart,
 }
 
 REFERENCE_SQL = {
@@ -55,4 +69,16 @@ REFERENCE_SQL = {
     "before_purchase_counts": v.BEFORE_PURCHASE_COUNTS_SQL,
     "before_purchase_by_status": v.BEFORE_PURCHASE_BY_STATUS_SQL,
     "delivered_before_carrier": v.DELIVERED_BEFORE_CARRIER_SQL,
+    "duplicate_audit": i.DUPLICATE_AUDIT_SQL,
+    "drop_exact_duplicates": i.DROP_EXACT_DUPLICATES_SQL,
+    "dimension_key_uniqueness": i.DIMENSION_KEY_UNIQUENESS_SQL,
+    "orphan_records": i.ORPHAN_RECORDS_SQL,
+    "order_date_range": i.ORDER_DATE_RANGE_SQL,
+    "join_inflation": i.JOIN_INFLATION_SQL,
+    "repeat_purchase_rate": i.REPEAT_PURCHASE_RATE_SQL,
+    "geolocation_by_zip": i.GEOLOCATION_BY_ZIP_SQL,
+    "order_quality_flags": m.ORDER_QUALITY_FLAGS_SQL,
+    "latest_review_per_order": m.LATEST_REVIEW_PER_ORDER_SQL,
+    "order_mart": m.ORDER_MART_SQL,
+    "customer_mart": m.CUSTOMER_MART_SQL,
 }
