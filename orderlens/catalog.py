@@ -7,6 +7,7 @@ views named like the tables. ``python -m orderlens`` runs jobs by name.
 
 from __future__ import annotations
 
+from orderlens.plans import customers as c
 from orderlens.plans import integrity as i
 from orderlens.plans import marts as m
 from orderlens.plans import validation as v
@@ -45,6 +46,15 @@ JOBS = {
     "latest_review_per_order": m.latest_review_per_order,
     "order_mart": m.order_mart,
     "customer_mart": m.customer_mart,
+    "monthly_kpis": c.monthly_kpis,
+    "repurchase_intervals": c.repurchase_intervals,
+    "cohort_retention": c.cohort_retention,
+    "cohort_revenue_retention": c.cohort_revenue_retention,
+    "new_vs_returning_monthly": c.new_vs_returning_monthly,
+    "rfm_segments": c.rfm_segments,
+    "orders_by_state": c.orders_by_state,
+    "purchase_weekday_hour": c.purchase_weekday_hour,
+    "daily_orders_rolling": c.daily_orders_rolling,
 }
 
 REFERENCE_SQL = {
@@ -81,4 +91,13 @@ REFERENCE_SQL = {
     "latest_review_per_order": m.LATEST_REVIEW_PER_ORDER_SQL,
     "order_mart": m.ORDER_MART_SQL,
     "customer_mart": m.CUSTOMER_MART_SQL,
+    "monthly_kpis": c.MONTHLY_KPIS_SQL,
+    "repurchase_intervals": c.REPURCHASE_INTERVALS_SQL,
+    "cohort_retention": c.COHORT_RETENTION_SQL,
+    "cohort_revenue_retention": c.COHORT_REVENUE_RETENTION_SQL,
+    "new_vs_returning_monthly": c.NEW_VS_RETURNING_MONTHLY_SQL,
+    "rfm_segments": c.RFM_SEGMENTS_SQL,
+    "orders_by_state": c.ORDERS_BY_STATE_SQL,
+    "purchase_weekday_hour": c.PURCHASE_WEEKDAY_HOUR_SQL,
+    "daily_orders_rolling": c.DAILY_ORDERS_ROLLING_SQL,
 }

@@ -113,7 +113,8 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
         ranked = ranked.withColumn(f"_hi{i}", F.when(in_hi, F.col(value).cast("double")))
         hits.append(in_lo | in_hi)
         lo_v, hi_v, frac = F.max(f"_lo{i}"), F.max(f"_hi{i}"), F.max(f"_frac{i}")
-        picks.append(((F.lit(1.0) - frac) * lo_v + frac * hi_v).alias(names[i]))
+        # lo + f * (hi - lo) is exact when both neighbours are equal.
+        picks.append((lo_v + frac * (hi_v - lo_v)).alias(names[i]))
     any_hit = hits[0]
     for h in hits[1:]:
         any_hit = any_hit | h
