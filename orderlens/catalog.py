@@ -8,7 +8,12 @@ views named like the tables. ``python -m orderlens`` runs jobs by name.
 from __future__ import annotations
 
 from orderlens.plans import customers as c
+from orderlens.plans import fulfilment as fu
 from orderlens.plans import integrity as i
+from orderlens.plans import payments as pa
+from orderlens.plans import products as pr
+from orderlens.plans import reviews_geo as rg
+from orderlens.plans import sellers as se
 from orderlens.plans import marts as m
 from orderlens.plans import validation as v
 
@@ -55,6 +60,31 @@ JOBS = {
     "orders_by_state": c.orders_by_state,
     "purchase_weekday_hour": c.purchase_weekday_hour,
     "daily_orders_rolling": c.daily_orders_rolling,
+    "order_funnel": fu.order_funnel,
+    "funnel_by_month": fu.funnel_by_month,
+    "delivery_performance": fu.delivery_performance,
+    "delay_vs_review": fu.delay_vs_review,
+    "cancellation_rate_by_month": fu.cancellation_rate_by_month,
+    "payment_type_mix": pa.payment_type_mix,
+    "installments_by_value_band": pa.installments_by_value_band,
+    "payment_reconciliation": pa.payment_reconciliation,
+    "category_monthly_revenue": pr.category_monthly_revenue,
+    "untranslated_categories": pr.untranslated_categories,
+    "freight_share_by_category": pr.freight_share_by_category,
+    "top_products_by_category": pr.top_products_by_category,
+    "co_purchased_categories": pr.co_purchased_categories,
+    "basket_size_distribution": pr.basket_size_distribution,
+    "review_score_by_category": pr.review_score_by_category,
+    "seller_scorecard": se.seller_scorecard,
+    "top_sellers_by_month": se.top_sellers_by_month,
+    "seller_concentration": se.seller_concentration,
+    "seller_activity_cohorts": se.seller_activity_cohorts,
+    "state_delivery_lanes": se.state_delivery_lanes,
+    "seller_customer_distance": se.seller_customer_distance,
+    "review_score_distribution": rg.review_score_distribution,
+    "review_comment_rate": rg.review_comment_rate,
+    "geolocation_outliers": rg.geolocation_outliers,
+    "city_name_variants": rg.city_name_variants,
 }
 
 REFERENCE_SQL = {
@@ -100,4 +130,29 @@ REFERENCE_SQL = {
     "orders_by_state": c.ORDERS_BY_STATE_SQL,
     "purchase_weekday_hour": c.PURCHASE_WEEKDAY_HOUR_SQL,
     "daily_orders_rolling": c.DAILY_ORDERS_ROLLING_SQL,
+    "order_funnel": fu.ORDER_FUNNEL_SQL,
+    "funnel_by_month": fu.FUNNEL_BY_MONTH_SQL,
+    "delivery_performance": fu.DELIVERY_PERFORMANCE_SQL,
+    "delay_vs_review": fu.DELAY_VS_REVIEW_SQL,
+    "cancellation_rate_by_month": fu.CANCELLATION_RATE_BY_MONTH_SQL,
+    "payment_type_mix": pa.PAYMENT_TYPE_MIX_SQL,
+    "installments_by_value_band": pa.INSTALLMENTS_BY_VALUE_BAND_SQL,
+    "payment_reconciliation": pa.PAYMENT_RECONCILIATION_SQL,
+    "category_monthly_revenue": pr.CATEGORY_MONTHLY_REVENUE_SQL,
+    "untranslated_categories": pr.UNTRANSLATED_CATEGORIES_SQL,
+    "freight_share_by_category": pr.FREIGHT_SHARE_BY_CATEGORY_SQL,
+    "top_products_by_category": pr.TOP_PRODUCTS_BY_CATEGORY_SQL,
+    "co_purchased_categories": pr.CO_PURCHASED_CATEGORIES_SQL,
+    "basket_size_distribution": pr.BASKET_SIZE_DISTRIBUTION_SQL,
+    "review_score_by_category": pr.REVIEW_SCORE_BY_CATEGORY_SQL,
+    "seller_scorecard": se.SELLER_SCORECARD_SQL,
+    "top_sellers_by_month": se.TOP_SELLERS_BY_MONTH_SQL,
+    "seller_concentration": se.SELLER_CONCENTRATION_SQL,
+    "seller_activity_cohorts": se.SELLER_ACTIVITY_COHORTS_SQL,
+    "state_delivery_lanes": se.STATE_DELIVERY_LANES_SQL,
+    "seller_customer_distance": se.SELLER_CUSTOMER_DISTANCE_SQL,
+    "review_score_distribution": rg.REVIEW_SCORE_DISTRIBUTION_SQL,
+    "review_comment_rate": rg.REVIEW_COMMENT_RATE_SQL,
+    "geolocation_outliers": rg.GEOLOCATION_OUTLIERS_SQL,
+    "city_name_variants": rg.CITY_NAME_VARIANTS_SQL,
 }
