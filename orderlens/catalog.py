@@ -8,14 +8,18 @@ views named like the tables. ``python -m orderlens`` runs jobs by name.
 from __future__ import annotations
 
 from orderlens.plans import customers as c
+from orderlens.plans import approx as ap
 from orderlens.plans import fulfilment as fu
 from orderlens.plans import integrity as i
 from orderlens.plans import payments as pa
 from orderlens.plans import products as pr
+from orderlens.plans import quality as q
 from orderlens.plans import reviews_geo as rg
 from orderlens.plans import sellers as se
 from orderlens.plans import marts as m
 from orderlens.plans import validation as v
+from orderlens.streaming import deliveries as sd
+from orderlens.streaming import reviews as sr
 
 JOBS = {
     "table_row_counts": v.table_row_counts,
@@ -85,6 +89,13 @@ JOBS = {
     "review_comment_rate": rg.review_comment_rate,
     "geolocation_outliers": rg.geolocation_outliers,
     "city_name_variants": rg.city_name_variants,
+    "approx_monthly_buyers": ap.approx_monthly_buyers,
+    "approx_delivery_quantiles": ap.approx_delivery_quantiles,
+    "approx_rfm_cutpoints": ap.approx_rfm_cutpoints,
+    "validation_report": q.validation_report,
+    "quarantine_bad_rows": q.quarantine_bad_rows,
+    "streaming_daily_reviews": sr.streaming_daily_reviews,
+    "streaming_late_deliveries": sd.streaming_late_deliveries,
 }
 
 REFERENCE_SQL = {
@@ -155,4 +166,7 @@ REFERENCE_SQL = {
     "review_comment_rate": rg.REVIEW_COMMENT_RATE_SQL,
     "geolocation_outliers": rg.GEOLOCATION_OUTLIERS_SQL,
     "city_name_variants": rg.CITY_NAME_VARIANTS_SQL,
+    "quarantine_bad_rows": q.QUARANTINE_BAD_ROWS_SQL,
+    "streaming_daily_reviews": sr.STREAMING_DAILY_REVIEWS_SQL,
+    "streaming_late_deliveries": sd.STREAMING_LATE_DELIVERIES_SQL,
 }
