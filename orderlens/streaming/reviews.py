@@ -102,14 +102,6 @@ def read_review_versions(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target).select(*OUTPUT_COLUMNS)
 
 
-def review_stream_ingest_from(spark: SparkSession, source: str,
-                              files_per_batch: int | None = 1) -> DataFrame:
-    """Run the review ingest over the files under ``source`` into a fresh target."""
-    work = run_dir(spark, "review_stream_ingest")
-    ingest_review_stream(spark, source, f"{work}/target", f"{work}/checkpoint", files_per_batch)
-    return read_review_versions(spark, f"{work}/target")
-
-
 # ---------------------------------------------------------------- daily counts
 
 
@@ -158,15 +150,3 @@ SELECT CAST(strptime(nullif(trim(review_creation_date, ' '), ''), '%Y-%m-%d %H:%
        count(*) FILTER (WHERE review_score <= 2) AS low_cnt
 FROM (SELECT DISTINCT * FROM order_reviews) GROUP BY 1
 """
-
-REVIEW_STREAM_INGEST_SQL = """
-WITH d AS (SELECT DISTINCT * FROM order_reviews WHERE review_id IS NOT NULL AND order_id IS NOT NULL),
-r AS (SELECT *, row_number() OVER (PARTITION BY review_id, order_id ORDER BY
-        strptime(nullif(trim(review_answer_timestamp, ' '), ''), '%Y-%m-%d %H:%M:%S') DESC NULLS LAST,
-        review_score DESC NULLS LAST, review_comment_message DESC NULLS LAST,
-        review_comment_title DESC NULLS LAST, review_creation_date DESC NULLS LAST,
-        review_answer_timestamp DESC NULLS LAST) AS rn,
-      count(*) OVER (PARTITION BY review_id, order_id) AS version_cnt FROM d)
-SELECT review_id, order_id, review_score, review_comment_title, review_comment_message,
-       review_creation_date, review_answer_timestamp, version_cnt FROM r WHERE rn = 1
-"""
