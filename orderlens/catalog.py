@@ -17,6 +17,7 @@ from orderlens.plans import quality as q
 from orderlens.plans import reviews_geo as rg
 from orderlens.plans import sellers as se
 from orderlens.plans import marts as m
+from orderlens.plans import models as ml
 from orderlens.plans import validation as v
 from orderlens.streaming import deliveries as sd
 from orderlens.streaming import reviews as sr
@@ -96,6 +97,13 @@ JOBS = {
     "quarantine_bad_rows": q.quarantine_bad_rows,
     "streaming_daily_reviews": sr.streaming_daily_reviews,
     "streaming_late_deliveries": sd.streaming_late_deliveries,
+    "rfm_kmeans_clusters": ml.rfm_kmeans_clusters,
+    "low_review_classifier": ml.low_review_classifier,
+    "repurchase_propensity": ml.repurchase_propensity,
+    "delivery_days_regression": ml.delivery_days_regression,
+    "basket_rules": ml.basket_rules,
+    "customer_lifetime_value": ml.customer_lifetime_value,
+    "late_delivery_forecast": ml.late_delivery_forecast,
 }
 
 REFERENCE_SQL = {
