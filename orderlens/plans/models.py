@@ -85,11 +85,11 @@ def stable_kmeans(features: DataFrame, k: int = CLUSTERS, max_rounds: int = 50)
     for _ in range(max_rounds):
         means = _means(assigned)
         new_centres = [means.get(i, centres[i]) for i in range(len(centres))]
-        reassigned = features.withColumn("cluster", _nearest(new_centres))
-        moved = (assigned.select("customer_unique_id", F.col("cluster").alias("_old"))
-                         .join(reassigned, "customer_unique_id")
-                         .where(F.col("_old") != F.col("cluster")).limit(1).count())
-        centres, assigned = new_centres, reassigned
+        # One narrow scan, no shuffle: does anyone's nearest centre change?
+        moved = (features.where(_nearest(centres) != _nearest(new_centres))
+                         .limit(1).count())
+        centres = new_centres
+        assigned = features.withColumn("cluster", _nearest(centres))
         if moved == 0 and len(means) == len(centres):
             break
     centre_cols = [F.col("cluster")]
@@ -314,17 +314,28 @@ MIN_SUPPORT = 0.0005
 MIN_CONFIDENCE = 0.05
 
 
+def association_rules(baskets: DataFrame, items: str = "items",
+                      min_support: float = MIN_SUPPORT,
+                      min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+    """Rules ``antecedent -> consequent`` over baskets of distinct items.
+
+    Parallel FP-growth mines the frequent sets: each basket's conditional
+    pattern is shuffled to the partition of its item, so no task holds more
+    than its share of the baskets. Values are rounded to 6 decimals.
+    """
+    model = FPGrowth(itemsCol=items, minSupport=min_support,
+                     minConfidence=min_confidence).fit(baskets.select(items))
+    return model.associationRules.select(
+        F.array_sort("antecedent").alias("antecedent"),
+        F.col("consequent")[0].alias("consequent"),
+        F.round("support", 6).alias("support"),
+        F.round("confidence", 6).alias("confidence"),
+        F.round("lift", 6).alias("lift"))
+
+
 def basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Category association rules from order baskets (parallel FP-growth)."""
-    baskets = order_baskets(Tables(spark, data_dir))
-    model = FPGrowth(itemsCol="items", minSupport=MIN_SUPPORT,
-                     minConfidence=MIN_CONFIDENCE).fit(baskets)
-    rules = model.associationRules
-    return rules.select(F.array_sort("antecedent").alias("antecedent"),
-                        F.col("consequent")[0].alias("consequent"),
-                        F.round("support", 6).alias("support"),
-                        F.round("confidence", 6).alias("confidence"),
-                        F.round("lift", 6).alias("lift"))
+    """Category association rules from each order's set of categories."""
+    return association_rules(order_baskets(Tables(spark, data_dir)))
 
 # ---------------------------------------------------------------- lifetime value
 
