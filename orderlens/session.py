@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter at scale: adaptive execution re-plans joins and
 # partition counts at runtime, splits skewed join partitions, and the
@@ -64,6 +64,19 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/orderlens/{job}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the rows only
+    once (a checkpoint of an unpersisted plan runs it twice), survives lost
+    executors, and later reads prune columns and push filters down.
+    """
+    spark = df.sparkSession
+    path = f"{run_dir(spark, job)}/stored"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python file APIs can open the path."""
     return path[len("file:"):] if path.startswith("file:") else path
