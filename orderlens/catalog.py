@@ -70,6 +70,7 @@ JOBS = {
     "delivery_performance": fu.delivery_performance,
     "delay_vs_review": fu.delay_vs_review,
     "cancellation_rate_by_month": fu.cancellation_rate_by_month,
+    "promise_accuracy_by_month": fu.promise_accuracy_by_month,
     "payment_type_mix": pa.payment_type_mix,
     "installments_by_value_band": pa.installments_by_value_band,
     "payment_reconciliation": pa.payment_reconciliation,
@@ -154,6 +155,7 @@ REFERENCE_SQL = {
     "delivery_performance": fu.DELIVERY_PERFORMANCE_SQL,
     "delay_vs_review": fu.DELAY_VS_REVIEW_SQL,
     "cancellation_rate_by_month": fu.CANCELLATION_RATE_BY_MONTH_SQL,
+    "promise_accuracy_by_month": fu.PROMISE_ACCURACY_BY_MONTH_SQL,
     "payment_type_mix": pa.PAYMENT_TYPE_MIX_SQL,
     "installments_by_value_band": pa.INSTALLMENTS_BY_VALUE_BAND_SQL,
     "payment_reconciliation": pa.PAYMENT_RECONCILIATION_SQL,

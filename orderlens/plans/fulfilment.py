@@ -18,6 +18,7 @@ from orderlens.functions import (
     trimmed,
 )
 from orderlens.model import DATE_COLUMNS
+from orderlens.operators.ranking import exact_quantiles
 from orderlens.plans.customers import late_delivery
 from orderlens.plans.marts import (
     FLAGS_SQL_CTE,
@@ -210,3 +211,54 @@ SELECT CAST(date_trunc('month', purchase_ts) AS DATE) AS month, count(*) AS orde
         AS DOUBLE) / count(*), 6) AS lost_rate
 FROM f WHERE purchase_ts IS NOT NULL GROUP BY 1 ORDER BY 1
 """
+
+
+def promise_accuracy_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the promised delivery date matched the real one, per purchase month.
+
+    Over delivered orders whose dates are valid for lateness (``ok_delay``):
+    mean promised and actual days from purchase, and the slack, the calendar
+    days from delivery to the promised date (positive when early). Its exact
+    median uses the skew-safe quantile operator, so a busy month is spread
+    over many tasks. A large positive slack means promises are padded; a
+    negative one means they are missed.
+    """
+    orders = with_quality_flags(Tables(spark, data_dir).orders).where("ok_delay")
+    slack = calendar_days_between("estimated_ts", "delivered_ts")
+    rows = orders.select(month_start("purchase_ts").alias("month"),
+                         (seconds_between("estimated_ts", "purchase_ts") / 86400.0)
+                         .alias("promised"),
+                         (seconds_between("delivered_ts", "purchase_ts") / 86400.0)
+                         .alias("actual"),
+                         slack.alias("slack"))
+    per_month = rows.groupBy("month").agg(
+        F.count(F.lit(1)).alias("order_cnt"),
+        F.avg("promised").alias("promised_days"), F.avg("actual").alias("actual_days"),
+        F.avg("slack").alias("slack_days"),
+        F.count_if(F.col("slack") > 0).alias("_early"),
+        F.count_if(F.col("slack") == 0).alias("_on_day"),
+        F.count_if(F.col("slack") < 0).alias("_late"))
+    medians = exact_quantiles(rows, "slack", [0.5], ["median_slack_days"], by=["month"])
+    return (per_month.join(medians.select("month", "median_slack_days"), "month", "left")
+                     .select("month", "order_cnt", "promised_days", "actual_days", "slack_days",
+                             "median_slack_days",
+                             rate("_early", "order_cnt").alias("early_rate"),
+                             rate("_on_day", "order_cnt").alias("on_day_rate"),
+                             rate("_late", "order_cnt").alias("late_rate"))
+                     .orderBy("month"))
+
+
+PROMISE_ACCURACY_BY_MONTH_SQL = f"""
+WITH {FLAGS_SQL_CTE},
+r AS (SELECT CAST(date_trunc('month', purchase_ts) AS DATE) AS month,
+             (epoch(estimated_ts) - epoch(purchase_ts)) / 86400.0 AS promised,
+             (epoch(delivered_ts) - epoch(purchase_ts)) / 86400.0 AS actual,
+             date_diff('day', CAST(delivered_ts AS DATE), CAST(estimated_ts AS DATE)) AS slack
+      FROM f WHERE ok_delay)
+SELECT month, count(*) AS order_cnt, avg(promised) AS promised_days, avg(actual) AS actual_days,
+       avg(slack) AS slack_days, quantile_cont(slack, 0.5) AS median_slack_days,
+       round(count(*) FILTER (WHERE slack > 0) / count(*), 6) AS early_rate,
+       round(count(*) FILTER (WHERE slack = 0) / count(*), 6) AS on_day_rate,
+       round(count(*) FILTER (WHERE slack < 0) / count(*), 6) AS late_rate
+FROM r GROUP BY 1 ORDER BY 1
+"""
