@@ -87,6 +87,7 @@ JOBS = {
     "seller_activity_cohorts": se.seller_activity_cohorts,
     "state_delivery_lanes": se.state_delivery_lanes,
     "seller_customer_distance": se.seller_customer_distance,
+    "seller_review_trend": se.seller_review_trend,
     "review_score_distribution": rg.review_score_distribution,
     "review_comment_rate": rg.review_comment_rate,
     "geolocation_outliers": rg.geolocation_outliers,
@@ -172,6 +173,7 @@ REFERENCE_SQL = {
     "seller_activity_cohorts": se.SELLER_ACTIVITY_COHORTS_SQL,
     "state_delivery_lanes": se.STATE_DELIVERY_LANES_SQL,
     "seller_customer_distance": se.SELLER_CUSTOMER_DISTANCE_SQL,
+    "seller_review_trend": se.SELLER_REVIEW_TREND_SQL,
     "review_score_distribution": rg.REVIEW_SCORE_DISTRIBUTION_SQL,
     "review_comment_rate": rg.REVIEW_COMMENT_RATE_SQL,
     "geolocation_outliers": rg.GEOLOCATION_OUTLIERS_SQL,

@@ -275,3 +275,57 @@ SELECT distance_band, count(*) AS pair_cnt, avg(total_days) FILTER (WHERE ok_tot
              / nullif(count(*) FILTER (WHERE ok_delay), 0), 6) AS late_rate
 FROM bd GROUP BY 1
 """
+
+
+TREND_MONTHS = 3
+
+
+def seller_review_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly review score per seller against the seller's own previous three months.
+
+    Orders are a seller's (order, seller) pairs from lines without exact
+    repeats, in the order's purchase month, that carry a settled review
+    score. Per seller and month: reviewed orders, mean score and low-score
+    (1 or 2) share; then the mean score over the seller's reviewed orders in
+    the three calendar months before, and the change against it. The window
+    runs over one row per seller and month, so a seller with a large share
+    of all lines still adds only a few dozen rows to it.
+    """
+    t = Tables(spark, data_dir)
+    pairs = t.lines.dropDuplicates().select("seller_id", "order_id").distinct()
+    facts = order_facts(t).where(F.col("review_score").isNotNull()
+                                 & F.col("purchase_ts").isNotNull())
+    monthly = (pairs.join(facts, "order_id", "inner")
+                    .groupBy("seller_id", month_start("purchase_ts").alias("month"))
+                    .agg(F.count(F.lit(1)).alias("review_cnt"),
+                         F.sum("review_score").alias("_score_sum"),
+                         F.count_if(F.col("review_score") <= 2).alias("_low")))
+    index = F.year("month") * 12 + F.month("month")
+    before = (Window.partitionBy("seller_id").orderBy(index)
+                    .rangeBetween(-TREND_MONTHS, -1))
+    prev_cnt = F.sum("review_cnt").over(before)
+    prev_avg = F.sum("_score_sum").over(before) / prev_cnt
+    avg_score = F.col("_score_sum") / F.col("review_cnt")
+    return (monthly.select("seller_id", "month", "review_cnt", avg_score.alias("avg_score"),
+                           rate("_low", "review_cnt").alias("low_rate"),
+                           F.coalesce(prev_cnt, F.lit(0)).cast("long").alias("prev_review_cnt"),
+                           prev_avg.alias("prev_avg_score"))
+                   .withColumn("score_change", F.col("avg_score") - F.col("prev_avg_score")))
+
+
+SELLER_REVIEW_TREND_SQL = f"""
+WITH {ORDER_MART_SQL_CTE},
+sp AS (SELECT DISTINCT seller_id, order_id FROM order_lines),
+m AS (SELECT seller_id, CAST(date_trunc('month', purchase_ts) AS DATE) AS month,
+             count(*) AS review_cnt, sum(review_score) AS score_sum,
+             count(*) FILTER (WHERE review_score <= 2) AS low
+      FROM sp JOIN mart USING (order_id)
+      WHERE review_score IS NOT NULL AND purchase_ts IS NOT NULL GROUP BY 1, 2),
+w AS (SELECT *, sum(review_cnt) OVER p AS prev_cnt, sum(score_sum) OVER p AS prev_sum FROM m
+      WINDOW p AS (PARTITION BY seller_id ORDER BY year(month) * 12 + month(month)
+                   RANGE BETWEEN {TREND_MONTHS} PRECEDING AND 1 PRECEDING))
+SELECT seller_id, month, review_cnt, score_sum / review_cnt AS avg_score,
+       round(low / review_cnt, 6) AS low_rate, CAST(coalesce(prev_cnt, 0) AS BIGINT) AS prev_review_cnt,
+       prev_sum / prev_cnt AS prev_avg_score, score_sum / review_cnt - prev_sum / prev_cnt AS score_change
+FROM w
+"""
