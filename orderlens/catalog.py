@@ -81,6 +81,7 @@ JOBS = {
     "co_purchased_categories": pr.co_purchased_categories,
     "basket_size_distribution": pr.basket_size_distribution,
     "review_score_by_category": pr.review_score_by_category,
+    "category_repeat_rate": pr.category_repeat_rate,
     "seller_scorecard": se.seller_scorecard,
     "top_sellers_by_month": se.top_sellers_by_month,
     "seller_concentration": se.seller_concentration,
@@ -167,6 +168,7 @@ REFERENCE_SQL = {
     "co_purchased_categories": pr.CO_PURCHASED_CATEGORIES_SQL,
     "basket_size_distribution": pr.BASKET_SIZE_DISTRIBUTION_SQL,
     "review_score_by_category": pr.REVIEW_SCORE_BY_CATEGORY_SQL,
+    "category_repeat_rate": pr.CATEGORY_REPEAT_RATE_SQL,
     "seller_scorecard": se.SELLER_SCORECARD_SQL,
     "top_sellers_by_month": se.TOP_SELLERS_BY_MONTH_SQL,
     "seller_concentration": se.SELLER_CONCENTRATION_SQL,

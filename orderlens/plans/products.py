@@ -11,7 +11,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import month_start, rate
-from orderlens.plans.marts import SETTLED_REVIEWS_SQL_CTE, settled_reviews, with_quality_flags
+from orderlens.plans.marts import (
+    ORDER_MART_SQL_CTE,
+    SETTLED_REVIEWS_SQL_CTE,
+    build_order_mart,
+    settled_reviews,
+    with_quality_flags,
+)
 from orderlens.sources import Tables
 
 
@@ -257,3 +263,62 @@ SELECT category, count(*) AS order_cnt, avg(review_score) AS avg_score,
        round(count(*) FILTER (WHERE review_score <= 2) / count(*), 6) AS low_share
 FROM oc JOIN settled s USING (order_id) GROUP BY 1
 """
+
+
+def category_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often buyers come back after a first order in each category.
+
+    Over completed orders with a purchase time and a known person: each
+    person's first order (earliest purchase, ties by order id) and its
+    categories. Per category: ``buyer_cnt`` people whose first order held it,
+    ``repeat_cnt`` of them with a later completed order in any category, and
+    ``same_category_cnt`` with a later one holding the same category. Every
+    step is an aggregate per person, or per person and category, so a person
+    or an order holding a large share of the rows is combined map side
+    before any shuffle.
+    """
+    t = Tables(spark, data_dir)
+    orders = (build_order_mart(t)
+              .where(F.col("is_completed") & F.col("purchase_ts").isNotNull()
+                     & F.col("customer_unique_id").isNotNull())
+              .select("order_id", F.col("customer_unique_id").alias("person"), "purchase_ts"))
+    order_cats = categorised_lines(t).select("order_id", "category").distinct()
+    per_person = orders.groupBy("person").agg(
+        F.min_by("order_id", F.struct("purchase_ts", "order_id")).alias("first_order"),
+        F.min("purchase_ts").alias("first_ts"),
+        F.max("purchase_ts").alias("last_ts"))
+    cat_last = (orders.join(order_cats, "order_id", "inner")
+                      .groupBy("person", "category")
+                      .agg(F.max("purchase_ts").alias("cat_last_ts")))
+    first_cats = (per_person.join(order_cats, F.col("first_order") == F.col("order_id"), "inner")
+                            .select("person", "category", "first_ts", "last_ts"))
+    return (first_cats.join(cat_last, ["person", "category"], "inner")
+                      .groupBy("category")
+                      .agg(F.count(F.lit(1)).alias("buyer_cnt"),
+                           F.count_if(F.col("last_ts") > F.col("first_ts")).alias("repeat_cnt"),
+                           F.count_if(F.col("cat_last_ts") > F.col("first_ts"))
+                            .alias("same_category_cnt"))
+                      .select("category", "buyer_cnt", "repeat_cnt",
+                              rate("repeat_cnt", "buyer_cnt").alias("repeat_rate"),
+                              "same_category_cnt",
+                              rate("same_category_cnt", "buyer_cnt").alias("same_category_rate")))
+
+
+CATEGORY_REPEAT_RATE_SQL = f"""
+WITH {ORDER_MART_SQL_CTE}, {CATEGORY_SQL_CTE},
+po AS (SELECT order_id, customer_unique_id AS person, purchase_ts FROM mart
+       WHERE is_completed AND purchase_ts IS NOT NULL AND customer_unique_id IS NOT NULL),
+oc AS (SELECT DISTINCT order_id, category FROM cl),
+fo AS (SELECT *, row_number() OVER (PARTITION BY person ORDER BY purchase_ts, order_id) AS rn,
+              max(purchase_ts) OVER (PARTITION BY person) AS last_ts FROM po),
+fc AS (SELECT fo.person, oc.category, fo.purchase_ts AS first_ts, fo.last_ts
+       FROM fo JOIN oc USING (order_id) WHERE rn = 1),
+pcl AS (SELECT person, category, max(purchase_ts) AS cat_last_ts FROM po JOIN oc USING (order_id)
+        GROUP BY 1, 2)
+SELECT category, count(*) AS buyer_cnt,
+       count(*) FILTER (WHERE last_ts > first_ts) AS repeat_cnt,
+       round(count(*) FILTER (WHERE last_ts > first_ts) / count(*), 6) AS repeat_rate,
+       count(*) FILTER (WHERE cat_last_ts > first_ts) AS same_category_cnt,
+       round(count(*) FILTER (WHERE cat_last_ts > first_ts) / count(*), 6) AS same_category_rate
+FROM fc JOIN pcl USING (person, category) GROUP BY 1
+"""
