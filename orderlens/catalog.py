@@ -87,6 +87,7 @@ JOBS = {
     "seller_concentration": se.seller_concentration,
     "seller_activity_cohorts": se.seller_activity_cohorts,
     "state_delivery_lanes": se.state_delivery_lanes,
+    "estimate_accuracy_by_lane": se.estimate_accuracy_by_lane,
     "seller_customer_distance": se.seller_customer_distance,
     "seller_review_trend": se.seller_review_trend,
     "review_score_distribution": rg.review_score_distribution,
@@ -174,6 +175,7 @@ REFERENCE_SQL = {
     "seller_concentration": se.SELLER_CONCENTRATION_SQL,
     "seller_activity_cohorts": se.SELLER_ACTIVITY_COHORTS_SQL,
     "state_delivery_lanes": se.STATE_DELIVERY_LANES_SQL,
+    "estimate_accuracy_by_lane": se.ESTIMATE_ACCURACY_BY_LANE_SQL,
     "seller_customer_distance": se.SELLER_CUSTOMER_DISTANCE_SQL,
     "seller_review_trend": se.SELLER_REVIEW_TREND_SQL,
     "review_score_distribution": rg.REVIEW_SCORE_DISTRIBUTION_SQL,

@@ -9,8 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions import haversine_km, month_start, rate, seconds_between
+from orderlens.functions import (
+    calendar_days_between,
+    haversine_km,
+    month_start,
+    rate,
+    seconds_between,
+)
 from orderlens.plans.customers import late_delivery, month_offset
+from orderlens.operators.ranking import exact_quantiles
 from orderlens.plans.integrity import zip_positions
 from orderlens.plans.marts import (
     FLAGS_SQL_CTE,
@@ -31,6 +38,9 @@ def order_facts(t: Tables) -> DataFrame:
                          (seconds_between("delivered_ts", "purchase_ts") / 86400.0)
                          .alias("total_days"),
                          (F.col("ok_delay") & late_delivery()).alias("is_late"),
+                         (seconds_between("estimated_ts", "purchase_ts") / 86400.0)
+                         .alias("promised_days"),
+                         calendar_days_between("estimated_ts", "delivered_ts").alias("slack_days"),
                          "review_score"))
 
 
@@ -182,7 +192,8 @@ def seller_buyer_pairs(t: Tables) -> DataFrame:
     return (pairs.join(facts, "order_id", "inner").join(sellers, "seller_id", "inner")
                  .select("order_id", "seller_id", "_s.seller_state", "_s.seller_zip_code_prefix",
                          "_b.customer_state", "_b.customer_zip_code_prefix",
-                         "ok_total", "ok_delay", "total_days", "is_late"))
+                         "ok_total", "ok_delay", "total_days", "is_late", "promised_days",
+                         "slack_days"))
 
 
 def state_delivery_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,6 +209,39 @@ def state_delivery_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
                  .drop("_late"))
 
 
+def estimate_accuracy_by_lane(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the promised delivery date fell from the real one on each
+    seller-state to buyer-state lane.
+
+    Over (order, seller) pairs of orders whose dates are valid for lateness:
+    mean promised and actual days from purchase, and the slack, the calendar
+    days from delivery to the promised date (positive when early), with its
+    exact median. A few lanes carry most of the traffic, so the median comes
+    from the skew-safe quantile operator, which spreads a busy lane over
+    many tasks instead of sorting it in one.
+    """
+    pairs = (seller_buyer_pairs(Tables(spark, data_dir)).where("ok_delay")
+             .select("seller_state", "customer_state", "promised_days", "total_days",
+                     "slack_days"))
+    per_lane = pairs.groupBy("seller_state", "customer_state").agg(
+        F.count(F.lit(1)).alias("pair_cnt"),
+        F.avg("promised_days").alias("promised_days"),
+        F.avg("total_days").alias("actual_days"),
+        F.avg("slack_days").alias("slack_days"),
+        F.count_if(F.col("slack_days") < 0).alias("_late"))
+    medians = exact_quantiles(pairs, "slack_days", [0.5], ["median_slack_days"],
+                              by=["seller_state", "customer_state"])
+    lane = ["seller_state", "customer_state"]
+    return (per_lane.alias("l")
+                    .join(medians.alias("m"),
+                          F.col("l.seller_state").eqNullSafe(F.col("m.seller_state"))
+                          & F.col("l.customer_state").eqNullSafe(F.col("m.customer_state")),
+                          "left")
+                    .select(*[F.col(f"l.{c}").alias(c) for c in lane], "pair_cnt",
+                            "promised_days", "actual_days", "slack_days", "median_slack_days",
+                            rate("_late", "pair_cnt").alias("late_rate")))
+
+
 PAIRS_SQL_CTE = f"""{FLAGS_SQL_CTE},
 pr AS (SELECT DISTINCT order_id, seller_id FROM order_lines),
 pb AS (SELECT customer_id, max(customer_state) AS customer_state,
@@ -208,7 +252,10 @@ ps AS (SELECT seller_id, max(seller_state) AS seller_state, max(seller_zip_code_
 pairs AS (SELECT ps.seller_state, pb.customer_state, ps.seller_zip, pb.customer_zip,
                  f.ok_total, f.ok_delay,
                  (epoch(f.delivered_ts) - epoch(f.purchase_ts)) / 86400.0 AS total_days,
-                 f.ok_delay AND CAST(f.delivered_ts AS DATE) > CAST(f.estimated_ts AS DATE) AS is_late
+                 f.ok_delay AND CAST(f.delivered_ts AS DATE) > CAST(f.estimated_ts AS DATE) AS is_late,
+                 (epoch(f.estimated_ts) - epoch(f.purchase_ts)) / 86400.0 AS promised_days,
+                 date_diff('day', CAST(f.delivered_ts AS DATE), CAST(f.estimated_ts AS DATE))
+                   AS slack_days
           FROM pr JOIN f ON pr.order_id = f.order_id JOIN pb ON f.customer_id = pb.customer_id
           JOIN ps ON pr.seller_id = ps.seller_id)"""
 
@@ -223,6 +270,16 @@ SELECT seller_state, customer_state, count(*) AS pair_cnt,
 FROM pairs GROUP BY 1, 2
 """
 
+ESTIMATE_ACCURACY_BY_LANE_SQL = f"""
+WITH {PAIRS_SQL_CTE}
+SELECT seller_state, customer_state, count(*) AS pair_cnt, avg(promised_days) AS promised_days,
+       avg(total_days) AS actual_days, avg(slack_days) AS slack_days,
+       quantile_cont(slack_days, 0.5) AS median_slack_days,
+       round(count(*) FILTER (WHERE slack_days < 0) / count(*), 6) AS late_rate
+FROM pairs WHERE ok_delay GROUP BY 1, 2
+"""
+
+
 DISTANCE_BANDS = (("0-50", 0, 50), ("50-200", 50, 200), ("200-500", 200, 500),
                   ("500-1000", 500, 1000), ("1000+", 1000, None))
 
