@@ -74,6 +74,7 @@ JOBS = {
     "payment_type_mix": pa.payment_type_mix,
     "installments_by_value_band": pa.installments_by_value_band,
     "payment_reconciliation": pa.payment_reconciliation,
+    "installments_vs_lost_orders": pa.installments_vs_lost_orders,
     "category_monthly_revenue": pr.category_monthly_revenue,
     "untranslated_categories": pr.untranslated_categories,
     "freight_share_by_category": pr.freight_share_by_category,
@@ -162,6 +163,7 @@ REFERENCE_SQL = {
     "payment_type_mix": pa.PAYMENT_TYPE_MIX_SQL,
     "installments_by_value_band": pa.INSTALLMENTS_BY_VALUE_BAND_SQL,
     "payment_reconciliation": pa.PAYMENT_RECONCILIATION_SQL,
+    "installments_vs_lost_orders": pa.INSTALLMENTS_VS_LOST_ORDERS_SQL,
     "category_monthly_revenue": pr.CATEGORY_MONTHLY_REVENUE_SQL,
     "untranslated_categories": pr.UNTRANSLATED_CATEGORIES_SQL,
     "freight_share_by_category": pr.FREIGHT_SHARE_BY_CATEGORY_SQL,

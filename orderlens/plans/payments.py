@@ -109,3 +109,43 @@ SELECT o.order_id, trim(o.order_status, ' ') AS order_status,
 FROM shop_orders o LEFT JOIN l ON o.order_id = l.order_id LEFT JOIN p ON o.order_id = p.order_id
 WHERE (l.n IS NOT NULL OR p.n IS NOT NULL) AND coalesce(l.v, 0) <> coalesce(p.v, 0)
 """
+
+
+def installments_vs_lost_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether orders paid in many instalments end lost more often.
+
+    Per order, the largest instalment count among its payments (exact
+    repeat rows dropped); per such count: orders, lost orders (status
+    canceled or unavailable, case and outer spaces ignored) and delivered
+    orders, with their shares. Orders without a payment row are left out.
+    Payments are reduced to one row per order before the join, so an order
+    with very many payment rows costs one row in the shuffle.
+    """
+    t = Tables(spark, data_dir)
+    per_order = (t.payments.dropDuplicates().groupBy("order_id")
+                  .agg(F.max("payment_installments").alias("installments")))
+    status = F.lower(trimmed("order_status"))
+    orders = t.orders.select("order_id", status.alias("status"))
+    return (per_order.join(orders, "order_id", "inner")
+                     .groupBy("installments")
+                     .agg(F.count(F.lit(1)).alias("order_cnt"),
+                          F.count_if(F.col("status").isin("canceled", "unavailable"))
+                           .alias("lost_cnt"),
+                          F.count_if(F.col("status") == "delivered").alias("delivered_cnt"))
+                     .select("installments", "order_cnt", "lost_cnt",
+                             rate("lost_cnt", "order_cnt").alias("lost_rate"), "delivered_cnt",
+                             rate("delivered_cnt", "order_cnt").alias("delivered_rate"))
+                     .orderBy(F.col("installments").asc_nulls_last()))
+
+
+INSTALLMENTS_VS_LOST_ORDERS_SQL = """
+WITH p AS (SELECT order_id, max(payment_installments) AS installments
+           FROM (SELECT DISTINCT * FROM order_payments) GROUP BY 1),
+o AS (SELECT order_id, lower(trim(order_status, ' ')) AS status FROM shop_orders)
+SELECT installments, count(*) AS order_cnt,
+       count(*) FILTER (WHERE status IN ('canceled', 'unavailable')) AS lost_cnt,
+       round(count(*) FILTER (WHERE status IN ('canceled', 'unavailable')) / count(*), 6) AS lost_rate,
+       count(*) FILTER (WHERE status = 'delivered') AS delivered_cnt,
+       round(count(*) FILTER (WHERE status = 'delivered') / count(*), 6) AS delivered_rate
+FROM p JOIN o USING (order_id) GROUP BY 1 ORDER BY 1 NULLS LAST
+"""

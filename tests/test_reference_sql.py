@@ -10,7 +10,8 @@ ORDERED = {"table_row_counts", "item_key_multiplicity", "payment_key_multiplicit
            "review_key_multiplicity", "items_per_order", "payments_per_order",
            "reviews_per_order", "orders_per_customer", "missing_by_status",
            "delivered_missing_dates", "canceled_but_delivered", "reversal_gap_outliers",
-           "before_purchase_by_status", "delivered_before_carrier", "promise_accuracy_by_month"}
+           "before_purchase_by_status", "delivered_before_carrier", "promise_accuracy_by_month",
+           "installments_vs_lost_orders"}
 
 
 @pytest.mark.parametrize("data", ["sf001", "odd"])
