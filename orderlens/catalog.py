@@ -90,6 +90,7 @@ JOBS = {
     "state_delivery_lanes": se.state_delivery_lanes,
     "estimate_accuracy_by_lane": se.estimate_accuracy_by_lane,
     "seller_customer_distance": se.seller_customer_distance,
+    "freight_by_distance_band": se.freight_by_distance_band,
     "seller_review_trend": se.seller_review_trend,
     "review_score_distribution": rg.review_score_distribution,
     "review_comment_rate": rg.review_comment_rate,
@@ -179,6 +180,7 @@ REFERENCE_SQL = {
     "state_delivery_lanes": se.STATE_DELIVERY_LANES_SQL,
     "estimate_accuracy_by_lane": se.ESTIMATE_ACCURACY_BY_LANE_SQL,
     "seller_customer_distance": se.SELLER_CUSTOMER_DISTANCE_SQL,
+    "freight_by_distance_band": se.FREIGHT_BY_DISTANCE_BAND_SQL,
     "seller_review_trend": se.SELLER_REVIEW_TREND_SQL,
     "review_score_distribution": rg.REVIEW_SCORE_DISTRIBUTION_SQL,
     "review_comment_rate": rg.REVIEW_COMMENT_RATE_SQL,

@@ -386,3 +386,85 @@ SELECT seller_id, month, review_cnt, score_sum / review_cnt AS avg_score,
        prev_sum / prev_cnt AS prev_avg_score, score_sum / review_cnt - prev_sum / prev_cnt AS score_change
 FROM w
 """
+
+
+def freight_by_distance_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What shipping costs by great-circle distance between seller and buyer.
+
+    Over order lines without exact repeats whose order, buyer record and
+    seller exist and whose two zip prefixes have a position: per distance
+    band, lines, price and freight totals, freight as a share of what buyers
+    pay, and freight per kilogram over the lines whose product weight is
+    known. Every side table is reduced to one row per key before its join.
+    """
+    t = Tables(spark, data_dir)
+    pos = zip_positions(t.geolocation)
+    orders = t.orders.select("order_id", "customer_id").distinct()
+    buyers = (t.buyers.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
+                      .agg(F.max("customer_zip_code_prefix").alias("_bz")))
+    sellers = (t.sellers.where(F.col("seller_id").isNotNull()).groupBy("seller_id")
+                        .agg(F.max("seller_zip_code_prefix").alias("_sz")))
+    weights = (t.products.where(F.col("product_id").isNotNull()).groupBy("product_id")
+                         .agg(F.max("product_weight_g").alias("_g")))
+    bpos = pos.select(F.col("zip_prefix").alias("_bz"), F.col("lat").alias("_blat"),
+                      F.col("lng").alias("_blng"))
+    spos = pos.select(F.col("zip_prefix").alias("_sz"), F.col("lat").alias("_slat"),
+                      F.col("lng").alias("_slng"))
+    lines = (t.lines.dropDuplicates()
+                    .join(orders, "order_id", "inner").join(buyers, "customer_id", "inner")
+                    .join(sellers, "seller_id", "inner")
+                    .join(bpos, "_bz", "inner").join(spos, "_sz", "inner")
+                    .join(weights, "product_id", "left"))
+    km = haversine_km("_slat", "_slng", "_blat", "_blng")
+    freight, price = F.col("freight_value"), F.col("price")
+    weighed = F.col("_g").isNotNull()
+    order = F.array_position(F.array(*[F.lit(b[0]) for b in DISTANCE_BANDS]),
+                             F.col("distance_band"))
+    return (lines.groupBy(distance_band(km).alias("distance_band"))
+                 .agg(F.count(F.lit(1)).alias("line_cnt"),
+                      F.sum(price).alias("price_total"), F.sum(freight).alias("freight_total"),
+                      F.count_if(weighed).alias("weighed_cnt"),
+                      F.sum(F.when(weighed, freight)).alias("_wf"),
+                      F.sum("_g").alias("_wg"))
+                 .select("distance_band", "line_cnt", "price_total", "freight_total",
+                         rate("freight_total", F.col("price_total") + F.col("freight_total"))
+                         .alias("freight_share"),
+                         "weighed_cnt",
+                         F.round(F.try_divide(F.col("_wf").cast("double"),
+                                              F.col("_wg").cast("double") / 1000.0), 6)
+                         .alias("freight_per_kg"))
+                 .orderBy(order))
+
+
+FREIGHT_BY_DISTANCE_BAND_SQL = """
+WITH o AS (SELECT DISTINCT order_id, customer_id FROM shop_orders),
+b AS (SELECT customer_id, max(customer_zip_code_prefix) AS bz FROM buyers
+      WHERE customer_id IS NOT NULL GROUP BY 1),
+s AS (SELECT seller_id, max(seller_zip_code_prefix) AS sz FROM sellers
+      WHERE seller_id IS NOT NULL GROUP BY 1),
+w AS (SELECT product_id, max(product_weight_g) AS g FROM products
+      WHERE product_id IS NOT NULL GROUP BY 1),
+pos AS (SELECT geolocation_zip_code_prefix AS z, avg(geolocation_lat) AS lat,
+               avg(geolocation_lng) AS lng FROM geolocation
+        WHERE geolocation_zip_code_prefix IS NOT NULL GROUP BY 1),
+d AS (SELECT l.price, l.freight_value, w.g, 2 * 6371.0 * asin(least(1.0, sqrt(
+          pow(sin((radians(bp.lat) - radians(sp.lat)) / 2), 2)
+          + cos(radians(sp.lat)) * cos(radians(bp.lat))
+            * pow(sin((radians(bp.lng) - radians(sp.lng)) / 2), 2)))) AS km
+      FROM (SELECT DISTINCT * FROM order_lines) l JOIN o ON l.order_id = o.order_id
+      JOIN b ON o.customer_id = b.customer_id JOIN s ON l.seller_id = s.seller_id
+      JOIN pos bp ON b.bz = bp.z JOIN pos sp ON s.sz = sp.z
+      LEFT JOIN w ON l.product_id = w.product_id),
+bd AS (SELECT *, CASE WHEN km < 50 THEN '0-50' WHEN km < 200 THEN '50-200'
+                      WHEN km < 500 THEN '200-500' WHEN km < 1000 THEN '500-1000'
+                      ELSE '1000+' END AS distance_band FROM d)
+SELECT distance_band, count(*) AS line_cnt, sum(price) AS price_total,
+       sum(freight_value) AS freight_total,
+       round(CAST(sum(freight_value) AS DOUBLE)
+             / nullif(CAST(sum(price) + sum(freight_value) AS DOUBLE), 0), 6) AS freight_share,
+       count(*) FILTER (WHERE g IS NOT NULL) AS weighed_cnt,
+       round(CAST(sum(freight_value) FILTER (WHERE g IS NOT NULL) AS DOUBLE)
+             / nullif(CAST(sum(g) AS DOUBLE) / 1000.0, 0), 6) AS freight_per_kg
+FROM bd GROUP BY 1
+ORDER BY list_position(['0-50', '50-200', '200-500', '500-1000', '1000+'], distance_band)
+"""

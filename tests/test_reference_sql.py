@@ -11,7 +11,7 @@ ORDERED = {"table_row_counts", "item_key_multiplicity", "payment_key_multiplicit
            "reviews_per_order", "orders_per_customer", "missing_by_status",
            "delivered_missing_dates", "canceled_but_delivered", "reversal_gap_outliers",
            "before_purchase_by_status", "delivered_before_carrier", "promise_accuracy_by_month",
-           "installments_vs_lost_orders"}
+           "installments_vs_lost_orders", "freight_by_distance_band"}
 
 
 @pytest.mark.parametrize("data", ["sf001", "odd"])
