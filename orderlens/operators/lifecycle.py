@@ -80,14 +80,21 @@ def gap_distribution(gaps: DataFrame, gap: str, buckets: Mapping[str, tuple[int,
     """Count, exact interpolated median and disjoint buckets ``lo < gap <= hi``
     (``hi`` None: no upper bound). Over no rows: zero counts and NULL median.
 
-    The median comes from the distributed ``exact_quantiles``; the counts from
-    one aggregate; both are one-row results joined on a constant.
+    Rows with a NULL gap are not counted. The gaps are first reduced to
+    (gap, count) rows; the counts and the distributed ``exact_quantiles``
+    median both read that one reduction (its shuffle is reused), so the
+    input is scanned once and only distinct gap values move on.
     """
-    counts = gaps.agg(
-        F.count(F.lit(1)).alias("order_cnt"),
-        *[F.count_if((F.col(gap) > lo) & (F.lit(True) if hi is None else F.col(gap) <= hi))
-          .alias(name) for name, (lo, hi) in buckets.items()])
-    median = exact_quantiles(gaps, gap, [0.5], [median_name]).select(median_name)
+    freq = (gaps.where(F.col(gap).isNotNull())
+                .groupBy(gap).agg(F.count(F.lit(1)).alias("_n")))
+    n = F.col("_n")
+    counts = freq.agg(
+        F.coalesce(F.sum(n), F.lit(0)).cast("long").alias("order_cnt"),
+        *[F.coalesce(F.sum(F.when((F.col(gap) > lo)
+                                  & (F.lit(True) if hi is None else F.col(gap) <= hi), n)),
+                     F.lit(0)).cast("long").alias(name)
+          for name, (lo, hi) in buckets.items()])
+    median = exact_quantiles(freq, gap, [0.5], [median_name], weight="_n").select(median_name)
     # Both sides hold exactly one row (or none for the median), so a left
     # outer join on TRUE pairs them without a cross product.
     return (counts.join(F.broadcast(median), F.lit(True), "left")

@@ -89,7 +89,7 @@ def running_position(df: DataFrame, by: Sequence[str], order: Sequence[str],
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
                     names: Sequence[str], by: Sequence[str] = (),
-                    partitions: int | None = None) -> DataFrame:
+                    partitions: int | None = None, weight: str | None = None) -> DataFrame:
     """Exact quantiles of ``value`` per group, interpolated linearly between the
     two nearest ranks (``percentile_cont``; 1, 2, 5, 9 has median 3.5).
 
@@ -97,10 +97,15 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     columns, ``_n`` (the count) and one double column per name. Values are
     first reduced to (value, frequency), so repeats cost nothing; no task ever
     holds a whole group.
+
+    ``weight`` names a column of row counts when ``df`` is already reduced to
+    (group, value, count) rows, so a caller that needs other figures from the
+    same rows reads its input once.
     """
     by = list(by)
+    count = F.sum(weight) if weight else F.count(F.lit(1))
     freq = (df.where(F.col(value).isNotNull())
-              .groupBy(*by, value).agg(F.count(F.lit(1)).alias("_freq")))
+              .groupBy(*by, value).agg(count.cast("long").alias("_freq")))
     ranked = running_position(freq, by, [value], weight="_freq", partitions=partitions)
     hits, picks = [], []
     for i, p in enumerate(probs):
