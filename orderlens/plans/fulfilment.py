@@ -224,28 +224,47 @@ def promise_accuracy_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     negative one means they are missed.
     """
     orders = with_quality_flags(Tables(spark, data_dir).orders).where("ok_delay")
-    slack = calendar_days_between("estimated_ts", "delivered_ts")
     rows = orders.select(month_start("purchase_ts").alias("month"),
                          (seconds_between("estimated_ts", "purchase_ts") / 86400.0)
                          .alias("promised"),
                          (seconds_between("delivered_ts", "purchase_ts") / 86400.0)
                          .alias("actual"),
-                         slack.alias("slack"))
-    per_month = rows.groupBy("month").agg(
-        F.count(F.lit(1)).alias("order_cnt"),
-        F.avg("promised").alias("promised_days"), F.avg("actual").alias("actual_days"),
-        F.avg("slack").alias("slack_days"),
-        F.count_if(F.col("slack") > 0).alias("_early"),
-        F.count_if(F.col("slack") == 0).alias("_on_day"),
-        F.count_if(F.col("slack") < 0).alias("_late"))
-    medians = exact_quantiles(rows, "slack", [0.5], ["median_slack_days"], by=["month"])
-    return (per_month.join(medians.select("month", "median_slack_days"), "month", "left")
-                     .select("month", "order_cnt", "promised_days", "actual_days", "slack_days",
-                             "median_slack_days",
-                             rate("_early", "order_cnt").alias("early_rate"),
-                             rate("_on_day", "order_cnt").alias("on_day_rate"),
-                             rate("_late", "order_cnt").alias("late_rate"))
-                     .orderBy("month"))
+                         calendar_days_between("estimated_ts", "delivered_ts").alias("slack"))
+    return slack_summary(rows, ["month"], "order_cnt").orderBy("month")
+
+
+def slack_summary(rows: DataFrame, keys: list[str], count_name: str) -> DataFrame:
+    """Per group of ``keys``: count, mean ``promised`` and ``actual`` days, mean
+    and exact median ``slack``, and the early, on-day and late shares.
+
+    Rows are reduced once to (group, slack) with counts and sums; the means,
+    shares and the skew-safe median all read that reduction (its shuffle is
+    reused), so the input is scanned and joined once.
+    """
+    reduced = (rows.where(F.col("slack").isNotNull())
+                   .groupBy(*keys, "slack")
+                   .agg(F.count(F.lit(1)).alias("_n"), F.sum("promised").alias("_p"),
+                        F.sum("actual").alias("_a")))
+    n = F.col("_n")
+    per_group = reduced.groupBy(*keys).agg(
+        F.sum(n).alias(count_name),
+        (F.sum("_p") / F.sum(n)).alias("promised_days"),
+        (F.sum("_a") / F.sum(n)).alias("actual_days"),
+        (F.sum(F.col("slack") * n) / F.sum(n)).alias("slack_days"),
+        F.sum(F.when(F.col("slack") > 0, n).otherwise(0)).alias("_early"),
+        F.sum(F.when(F.col("slack") == 0, n).otherwise(0)).alias("_on_day"),
+        F.sum(F.when(F.col("slack") < 0, n).otherwise(0)).alias("_late"))
+    medians = exact_quantiles(reduced, "slack", [0.5], ["median_slack_days"], by=keys,
+                              weight="_n")
+    on = F.lit(True)
+    for k in keys:
+        on = on & F.col(f"g.{k}").eqNullSafe(F.col(f"m.{k}"))
+    return (per_group.alias("g").join(medians.alias("m"), on, "left")
+                     .select(*[F.col(f"g.{k}").alias(k) for k in keys], count_name,
+                             "promised_days", "actual_days", "slack_days", "median_slack_days",
+                             rate("_early", count_name).alias("early_rate"),
+                             rate("_on_day", count_name).alias("on_day_rate"),
+                             rate("_late", count_name).alias("late_rate")))
 
 
 PROMISE_ACCURACY_BY_MONTH_SQL = f"""

@@ -17,7 +17,7 @@ from orderlens.functions import (
     seconds_between,
 )
 from orderlens.plans.customers import late_delivery, month_offset
-from orderlens.operators.ranking import exact_quantiles
+from orderlens.plans.fulfilment import slack_summary
 from orderlens.plans.integrity import zip_positions
 from orderlens.plans.marts import (
     FLAGS_SQL_CTE,
@@ -221,25 +221,11 @@ def estimate_accuracy_by_lane(spark: SparkSession, data_dir: str) -> DataFrame:
     many tasks instead of sorting it in one.
     """
     pairs = (seller_buyer_pairs(Tables(spark, data_dir)).where("ok_delay")
-             .select("seller_state", "customer_state", "promised_days", "total_days",
-                     "slack_days"))
-    per_lane = pairs.groupBy("seller_state", "customer_state").agg(
-        F.count(F.lit(1)).alias("pair_cnt"),
-        F.avg("promised_days").alias("promised_days"),
-        F.avg("total_days").alias("actual_days"),
-        F.avg("slack_days").alias("slack_days"),
-        F.count_if(F.col("slack_days") < 0).alias("_late"))
-    medians = exact_quantiles(pairs, "slack_days", [0.5], ["median_slack_days"],
-                              by=["seller_state", "customer_state"])
-    lane = ["seller_state", "customer_state"]
-    return (per_lane.alias("l")
-                    .join(medians.alias("m"),
-                          F.col("l.seller_state").eqNullSafe(F.col("m.seller_state"))
-                          & F.col("l.customer_state").eqNullSafe(F.col("m.customer_state")),
-                          "left")
-                    .select(*[F.col(f"l.{c}").alias(c) for c in lane], "pair_cnt",
-                            "promised_days", "actual_days", "slack_days", "median_slack_days",
-                            rate("_late", "pair_cnt").alias("late_rate")))
+             .select("seller_state", "customer_state", F.col("promised_days").alias("promised"),
+                     F.col("total_days").alias("actual"), F.col("slack_days").alias("slack")))
+    return slack_summary(pairs, ["seller_state", "customer_state"], "pair_cnt").select(
+        "seller_state", "customer_state", "pair_cnt", "promised_days", "actual_days",
+        "slack_days", "median_slack_days", "late_rate")
 
 
 PAIRS_SQL_CTE = f"""{FLAGS_SQL_CTE},
