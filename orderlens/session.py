@@ -44,22 +44,24 @@ def build_session(app_name: str = "orderlens", master: str | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for lineage cuts and stored tables.
 
-    It is the session's ``spark.checkpoint.dir``. Only a local session may
-    run without one; it then gets a fresh private folder, so that tests and
-    single-machine runs work without configuration.
+    It is the session's ``spark.checkpoint.dir``, or else the folder given to
+    ``setCheckpointDir``. Only a local session may run without one; it then
+    gets one private folder for its lifetime, so that tests and single-machine
+    runs work without configuration.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not path:
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder that every "
                 "executor can reach before running jobs that store tables")
-        path = tempfile.mkdtemp(prefix="orderlens-")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="orderlens-"))
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 
