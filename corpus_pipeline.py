@@ -25,8 +25,13 @@ def clean_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Reject documents that the quality model, fitted on the labelled ones, scores low."""
-    model = learn_quality(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    """Reject documents that the quality model scores low.
+
+    It learns from the documents as they came in: few of those labelled as bad
+    are left at this stage.
+    """
+    model = learn_quality(spark.read.parquet(f"{data_dir}/documents.parquet"),
+                          spark.read.parquet(f"{data_dir}/labels.parquet"))
     return docs.where(quality_score(model, F.col("text")) >= THRESHOLD)
 
 
