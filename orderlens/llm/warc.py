@@ -3,14 +3,15 @@
 Headers alone (id, url, digest, length) are shuffled by payload digest to find,
 for every payload, the record that keeps it; the others are joined to it and
 become revisits, which name it instead of repeating the payload. Records are
-then written with fresh headers as WARC 1.1 files of bounded size by Spark's own
-writer, so a lost task leaves no half archive. Reading goes by each record's
+then written with fresh headers as gzipped WARC 1.1 files of bounded size by
+Spark's own writer, so a lost task leaves no half archive. Reading goes by each record's
 length and checks every payload against its digest.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 from collections.abc import Iterator
 
@@ -72,7 +73,7 @@ def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: s
     """Write one record per row of ``pages`` to WARC files below ``path``.
 
     The payload is the text in UTF-8, empty for null. Files hold about
-    ``archive_bytes`` bytes, more only if a single record does.
+    ``archive_bytes`` bytes before compression, more only if a single record does.
     """
     body = F.coalesce(F.col(f"`{payload}`"), F.lit(""))
     taken = pages.select(F.col(f"`{page_id}`").alias("id"), F.col(f"`{url}`").alias("url"), body.alias("payload"),
@@ -99,7 +100,7 @@ def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: s
         _line("WARC-Refers-To-Target-URI", F.col("refers_to_url")),
         F.lit("Content-Type: application/http; msgtype=response"),
         _line("Content-Length", F.octet_length(block).cast("string")), F.lit(CRLF))
-    records.select(F.concat(head, block).alias("value")).write.text(path, lineSep=CRLF * 2)
+    records.select(F.concat(head, block).alias("value")).write.text(path, compression="gzip", lineSep=CRLF * 2)
 
 
 def _headers(data: bytes) -> dict[str, str]:
@@ -141,7 +142,7 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for data in batch["content"]:
-                yield pd.DataFrame(parse_archive(bytes(data), with_payload), columns=RECORD.fieldNames())
+                yield pd.DataFrame(parse_archive(gzip.decompress(data), with_payload), columns=RECORD.fieldNames())
 
     return (spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("content")
             .mapInPandas(parse, RECORD))
