@@ -110,6 +110,10 @@ def line_report(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([assess(t) for t in texts], columns=REPORT.fieldNames())
 
 
+# A filter on the report would otherwise make Spark assess every text a second time.
+line_report = line_report.asNondeterministic()
+
+
 def base_failed(report: Column) -> Column:
     """Too short, or too many words in repeated passages."""
     return ((report["n_words"] < MIN_WORDS)
