@@ -124,8 +124,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without any benchmark passage, in the columns of ``docs``."""
-    hit = contamination(docs, benchmark).select("doc")
-    return docs.join(hit, document_key() == F.col("doc"), "left_anti")
+    hit = stored(contamination(docs, benchmark).select("doc"), "contaminated_documents")
+    return docs.join(broadcast_if_small(hit), document_key() == F.col("doc"), "left_anti")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -137,7 +137,7 @@ def mixed_documents(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     """
     copies = (mix_sources(docs, text, doc_id, source).groupBy(F.col("doc_id").alias("__id"))
               .agg(F.max("copies").cast("int").alias("__copies")).where("__copies > 0"))
-    return (docs.join(copies, F.col(f"`{doc_id}`").eqNullSafe(F.col("__id")))
+    return (docs.join(broadcast_if_small(stored(copies, "mixing_copies")), F.col(f"`{doc_id}`").eqNullSafe(F.col("__id")))
             .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
             .select(*[F.col(f"`{c}`") for c in docs.columns]))
 

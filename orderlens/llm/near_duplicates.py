@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from orderlens.llm.broadcasts import broadcast_if_small
 from orderlens.llm.components import connected_components
 from orderlens.session import stored
 
@@ -150,11 +151,12 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "do
 def drop_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """One document of each group, that with the smallest id, in the columns of ``docs``.
 
-    Rows with a null id are kept: nothing tells which group they belong to.
+    Rows with a null id are kept: nothing tells which group they belong to. So
+    are all rows that share the kept id.
     """
     groups = near_duplicate_groups(docs, text, doc_id)
-    dropped = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("__dropped_id"))
-    return docs.join(dropped, F.col(f"`{doc_id}`") == F.col("__dropped_id"), "left_anti")
+    dropped = stored(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("__dropped_id")), "dropped_copies")
+    return docs.join(broadcast_if_small(dropped), F.col(f"`{doc_id}`") == F.col("__dropped_id"), "left_anti")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
