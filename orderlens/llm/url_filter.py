@@ -109,7 +109,8 @@ def best_threshold(scored: DataFrame) -> float:
     """The score that tells accepted from rejected urls best, giving both sides equal weight.
 
     ``scored`` has score, accepted and rejected. Scores are counted in bins of a
-    hundredth. Without urls of both kinds the threshold is 0.
+    hundredth, and the threshold lies halfway in the gap below the bin found.
+    Without urls of both kinds it is 0.
     """
     binned = (scored.groupBy(F.floor(F.col("score") * BINS).alias("bin"))
               .agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected")))
@@ -117,8 +118,9 @@ def best_threshold(scored: DataFrame) -> float:
     everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     gain = (F.coalesce(F.sum("rejected").over(below), F.lit(0)) / F.nullif(F.sum("rejected").over(everything), F.lit(0))
             - F.coalesce(F.sum("accepted").over(below), F.lit(0)) / F.nullif(F.sum("accepted").over(everything), F.lit(0)))
-    best = binned.select("bin", gain.alias("gain")).where("gain IS NOT NULL").orderBy(F.desc("gain"), F.abs("bin")).first()
-    return best["bin"] / BINS if best else 0.0
+    middle = (F.col("bin") + F.coalesce(F.lag("bin").over(Window.orderBy("bin")) + 1, F.col("bin"))) / (2 * BINS)
+    best = binned.select("bin", middle.alias("middle"), gain.alias("gain")).where("gain IS NOT NULL").orderBy(F.desc("gain"), F.abs("bin")).first()
+    return best["middle"] if best else 0.0
 
 
 def judge_urls(pages: DataFrame, url: str = "url", rules: dict[str, str] | None = None) -> DataFrame:
