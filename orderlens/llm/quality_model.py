@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from orderlens.llm.broadcasts import broadcast_if_small
+
 FIGURES = ("log_words", "word_length", "distinct_words", "repeated_neighbours", "line_words",
            "upper_case", "digits", "symbols", "separators", "stops", "shouts", "other_marks")
 FIT_ROWS = 20_000
@@ -152,12 +154,15 @@ def held_out(doc_id: Column) -> Column:
 def learn_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> AdditiveModel:
     """Fit on documents with a label ``quality`` of 0 or 1, outside the held-out fifth.
 
-    Of more than ``fit_rows`` such documents, those with the smallest hash of
-    their id are used. Null labels and null ids are left out.
+    Of more than ``fit_rows`` labels, a share that gives about as many is taken
+    by a hash of the id, and only their texts are measured here. Null labels and
+    null ids are left out.
     """
     known = labels.where(F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id"))).select("doc_id", "quality")
-    sample = (docs.select("doc_id", figures("text").alias("figures")).join(known, "doc_id")
-              .orderBy(F.xxhash64("doc_id"), "quality").limit(fit_rows).toPandas())
+    share = fit_rows / max(fit_rows, known.count())
+    known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
+    sample = (docs.join(broadcast_if_small(known), "doc_id").select("doc_id", "quality", figures("text").alias("figures"))
+              .toPandas().sort_values(["doc_id", "quality"]))
     rows = np.array(sample["figures"].tolist(), dtype=float).reshape(-1, len(FIGURES))
     return fit_additive_model(rows, sample["quality"].to_numpy(dtype=float))
 
