@@ -6,6 +6,10 @@ range-partitioned on (group, order) instead, so a hot group spans many
 partitions. Each partition numbers its rows locally, and a small table of
 per-partition totals (at most groups + partitions rows) supplies the offset
 of every partition within its group: a distributed prefix sum.
+
+The range boundaries come from a sample, so two evaluations of the same rows may
+place them differently. The placed rows are therefore stored once, and both the
+local numbering and the totals read them from there.
 """
 
 from __future__ import annotations
@@ -15,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.session import stored
+
 
 def _null_safe_on(left: str, right: str, cols: Sequence[str]) -> Column:
     """Join condition on aliased frames where NULL keys match each other."""
@@ -49,9 +55,9 @@ def running_position(df: DataFrame, by: Sequence[str], order: Sequence[str],
     w = F.col(weight) if weight else F.lit(1)
     n_parts = _partition_count(df, partitions)
 
-    ranged = (df.repartitionByRange(n_parts, *by, *order)
-                .withColumn("_pid", F.spark_partition_id())
-                .withColumn("_w", w.cast("long")))
+    ranged = stored(df.repartitionByRange(n_parts, *by, *order)
+                      .withColumn("_pid", F.spark_partition_id())
+                      .withColumn("_w", w.cast("long")), "running_position")
     local_win = Window.partitionBy("_pid", *by).orderBy(*order)
     local = ranged.withColumn(
         "_local_before",

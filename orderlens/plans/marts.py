@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlens.functions import month_start, parse_ts, seconds_between, trimmed
 from orderlens.model import DATE_COLUMNS
@@ -230,11 +231,13 @@ def write_order_mart(mart: DataFrame, target: str, sources: tuple[str, ...] = ()
         raise ValueError("the order mart may not overwrite one of its own inputs")
     (mart.withColumn("purchase_month", month_start("purchase_ts"))
          .repartitionByRange("purchase_month", "order_id")
-         .write.mode("overwrite").partitionBy("purchase_month").parquet(target))
+         .write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("purchase_month").parquet(target))
 
 
-def read_order_mart(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*MART_COLUMNS)
+def read_order_mart(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The stored mart with its declared ``schema``, which an empty mart's files don't hold."""
+    return spark.read.schema(schema).parquet(path).select(*MART_COLUMNS)
 
 
 def order_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,8 +245,9 @@ def order_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     assert_unique_orders(t.orders)
     target = f"{run_dir(spark, 'order_mart')}/order_mart"
-    write_order_mart(build_order_mart(t), target, sources=(data_dir,))
-    return read_order_mart(spark, target)
+    mart = build_order_mart(t)
+    write_order_mart(mart, target, sources=(data_dir,))
+    return read_order_mart(spark, target, mart.schema)
 
 
 ORDER_MART_SQL_CTE = f"""{FLAGS_SQL_CTE},

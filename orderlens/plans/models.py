@@ -8,10 +8,12 @@ cluster, tree or coefficient) ever reach the driver.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.fpm import FPGrowth
 from pyspark.ml.functions import vector_to_array
@@ -52,16 +54,16 @@ def rfm_features(people: DataFrame) -> DataFrame:
          .otherwise(F.lit(0.0)).alias(f"x_{a}") for a in AXES])
 
 
+def _distances(centres: list[tuple[float, ...]]) -> list[Column]:
+    """Squared distance to each centre, as expressions."""
+    return [sum((F.col(f"x_{a}") - F.lit(c[i])) ** 2 for i, a in enumerate(AXES))
+            for c in centres]
+
+
 def _nearest(centres: list[tuple[float, ...]]) -> Column:
     """Index of the nearest centre (lowest index on ties), as an expression."""
-    dist = [sum((F.col(f"x_{a}") - F.lit(c[i])) ** 2 for i, a in enumerate(AXES))
-            for c in centres]
-    best, best_d = F.lit(0), dist[0]
-    for k in range(1, len(dist)):
-        closer = dist[k] < best_d
-        best = F.when(closer, F.lit(k)).otherwise(best)
-        best_d = F.when(closer, dist[k]).otherwise(best_d)
-    return best.cast("int")
+    near = F.array_min(F.array(*_distances(centres)))
+    return F.coalesce(*[F.when(d == near, F.lit(k)) for k, d in enumerate(_distances(centres))])
 
 
 def _means(assigned: DataFrame) -> dict[int, tuple[float, ...]]:
@@ -69,37 +71,51 @@ def _means(assigned: DataFrame) -> dict[int, tuple[float, ...]]:
     return {r["cluster"]: tuple(float(r[a]) for a in AXES) for r in rows}
 
 
-def stable_kmeans(features: DataFrame, k: int = CLUSTERS, max_rounds: int = 50) -> DataFrame:
+def settled_clusters(features: DataFrame, centres: list[tuple[float, ...]]
+                     ) -> tuple[DataFrame, list[tuple[float, ...]]]:
+    """Move people to nearer centres until nobody gains by moving.
+
+    Returns ``features`` with ``cluster``, and the centres, each the mean of its
+    members. Every round lowers the summed distance, so the rounds end by
+    themselves. A cluster left without members starts anew at the person
+    farthest from all centres; it stays empty only if there are fewer different
+    people than clusters.
+    """
+    assigned = features.withColumn("cluster", _nearest(centres))
+    while True:
+        means = _means(assigned)
+        centres = [means.get(i, c) for i, c in enumerate(centres)]
+        near = F.array_min(F.array(*_distances([means[i] for i in sorted(means)] or centres)))
+        empty = [i for i in range(len(centres)) if i not in means]
+        far = features.select(*[f"x_{a}" for a in AXES], near.alias("d")).orderBy(F.desc("d")).first() if empty else None
+        if far and far["d"] > 0:
+            centres[empty[0]] = tuple(far)[:len(AXES)]
+        else:
+            own = F.coalesce(*[F.when(F.col("cluster") == i, d)
+                               for i, d in enumerate(_distances(centres))])
+            if not assigned.where(own - near > 1e-12).limit(1).count():
+                return assigned, centres
+        assigned = features.withColumn("cluster", _nearest(centres))
+
+
+def stable_kmeans(features: DataFrame, k: int = CLUSTERS) -> DataFrame:
     """k-means on the three features, finished to a fixed point.
 
-    Spark ML's k-means|| and Lloyd iterations do the heavy work; then rounds
-    of (assign to nearest centre, recompute means) run until no person
-    changes cluster, so each centre is exactly the mean of its members and
-    every member's centre is a nearest one.
+    Spark ML's k-means|| and Lloyd iterations do the heavy work; then people are
+    settled until each centre is exactly the mean of its members and every
+    member's centre is a nearest one.
     """
     features = stored(features, "kmeans_features")
     vec = VectorAssembler(inputCols=[f"x_{a}" for a in AXES], outputCol="_v")
     model = KMeans(k=k, seed=SEED, maxIter=100, tol=0.0, featuresCol="_v").fit(
         vec.transform(features))
-    centres = [tuple(float(v) for v in c) for c in model.clusterCenters()]
-    assigned = features.withColumn("cluster", _nearest(centres))
-    for _ in range(max_rounds):
-        means = _means(assigned)
-        new_centres = [means.get(i, centres[i]) for i in range(len(centres))]
-        # One narrow scan, no shuffle: does anyone's nearest centre change?
-        moved = (features.where(_nearest(centres) != _nearest(new_centres))
-                         .limit(1).count())
-        centres = new_centres
-        assigned = features.withColumn("cluster", _nearest(centres))
-        if moved == 0 and len(means) == len(centres):
-            break
-    centre_cols = [F.col("cluster")]
-    for i, a in enumerate(AXES):
-        expr = F.lit(None).cast("double")
-        for c_idx, c in enumerate(centres):
-            expr = F.when(F.col("cluster") == c_idx, F.lit(c[i])).otherwise(expr)
-        centre_cols.append(expr.alias(f"centre_{a}"))
-    return assigned.select("customer_unique_id", *[f"x_{a}" for a in AXES], *centre_cols)
+    found = [tuple(float(v) for v in c) for c in model.clusterCenters()]
+    # Fewer different people than clusters give fewer centres.
+    assigned, centres = settled_clusters(features, (found * k)[:k])
+    centre_cols = [F.coalesce(*[F.when(F.col("cluster") == c, F.lit(centre[i]))
+                                for c, centre in enumerate(centres)]).alias(f"centre_{a}")
+                   for i, a in enumerate(AXES)]
+    return assigned.select("customer_unique_id", *[f"x_{a}" for a in AXES], "cluster", *centre_cols)
 
 
 def rfm_kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,35 +190,54 @@ def _filled(df: DataFrame, cols: list[str]) -> DataFrame:
 
 # ---------------------------------------------------------------- low reviews
 
-LOW_REVIEW_FEATURES = ["days_late", "total_days", "promised_days", "item_cnt", "price_sum",
-                       "freight_sum", "freight_ratio", "seller_cnt", "payment_cnt",
-                       "installments", "boleto", "voucher", "distance_km", "same_state",
-                       "weight_g", "photos"]
 LOW_REVIEW_SPLIT = dt.date(2018, 5, 1)
-# Lateness drives low reviews; a compact linear model on it and a few order
-# facts ranks new orders more stably than a tree ensemble on every feature.
+LOW_REVIEW_VALIDATION = dt.date(2018, 2, 1)
+# Lateness drives low reviews. The other facts join it only if they rank the
+# last training months clearly better than lateness does alone.
+LATENESS = ["days_late"]
 LOW_REVIEW_MODEL_FEATURES = ["days_late", "is_late", "total_days", "promised_days",
                              "item_cnt", "seller_cnt", "freight_ratio"]
 
 
+def _low_review_model(train: DataFrame, features: list[str]):
+    return Pipeline(stages=[
+        _assembled(features), StandardScaler(inputCol="features", outputCol="scaled"),
+        LogisticRegression(labelCol="label", featuresCol="scaled", regParam=0.01,
+                           maxIter=100)]).fit(train)
+
+
+def choose_low_review_features(train: DataFrame) -> list[str]:
+    """Features for the low-review model, chosen on the last months of training orders.
+
+    All of them if their ranking quality there beats that of lateness alone by
+    two standard errors, else lateness alone.
+    """
+    day = F.to_date("purchase_ts")
+    early, late = train.where(day < F.lit(LOW_REVIEW_VALIDATION)), train.where(day >= F.lit(LOW_REVIEW_VALIDATION))
+    low, n = late.agg(F.sum("label"), F.count(F.lit(1))).first()
+    if not low or low == n or early.select("label").distinct().count() < 2:
+        return LATENESS
+    alone, together = (BinaryClassificationEvaluator().evaluate(_low_review_model(early, f).transform(late))
+                       for f in (LATENESS, LOW_REVIEW_MODEL_FEATURES))
+    error = math.sqrt((1 / low + 1 / (n - low)) / 12)
+    return LOW_REVIEW_MODEL_FEATURES if together - alone > 2 * error else LATENESS
+
+
 def low_review_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chance that a delivered order gets a review of 1 or 2, from order and
     delivery facts only; trained on purchases before 2018-05-01, scored after."""
     feats = order_features(Tables(spark, data_dir)).where(
         F.col("ok_delay") & F.col("review_score").isNotNull())
-    # Built once for the fit and the scoring alike.
-    feats = (_filled(feats, LOW_REVIEW_FEATURES)
+    # Built once for the fits and the scoring alike.
+    feats = (_filled(feats, [f for f in LOW_REVIEW_MODEL_FEATURES if f not in ("days_late", "is_late")])
+             .withColumn("days_late", F.col("days_late").cast("double"))
              .withColumn("is_late", (F.col("days_late") > 0).cast("double"))
              .withColumn("label", (F.col("review_score") <= 2).cast("double"))
              .select("order_id", "purchase_ts", "label", *LOW_REVIEW_MODEL_FEATURES))
     feats = stored(feats, "low_review_classifier")
     split = F.to_date("purchase_ts") < F.lit(LOW_REVIEW_SPLIT)
-    model = Pipeline(stages=[
-        _assembled(LOW_REVIEW_MODEL_FEATURES),
-        StandardScaler(inputCol="features", outputCol="scaled"),
-        LogisticRegression(labelCol="label", featuresCol="scaled", regParam=0.01,
-                           maxIter=100)]).fit(feats.where(split))
-    scored = model.transform(feats.where(~split))
+    train = feats.where(split)
+    scored = _low_review_model(train, choose_low_review_features(train)).transform(feats.where(~split))
     return scored.select("order_id", (F.col("label") == 1).alias("label"),
                          vector_to_array("probability")[1].alias("probability"))
 
@@ -241,12 +276,6 @@ def first_orders(feats: DataFrame) -> DataFrame:
 REPURCHASE_MODEL_FEATURES = ["purchase_day", "review_score", "days_late"]
 
 
-def _log_loss(df: DataFrame, p: Column) -> float:
-    q = F.least(F.greatest(p, F.lit(1e-12)), F.lit(1 - 1e-12))
-    loss = -(F.col("label") * F.log(q) + (1 - F.col("label")) * F.log(1 - q))
-    return float(df.agg(F.avg(loss)).first()[0])
-
-
 def repurchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chance that a new buyer orders again within 180 days of the first order,
     from facts known by that order's delivery and review.
@@ -301,8 +330,11 @@ def delivery_days_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     purchases before 2018-05-01, predicted for later ones."""
     # One pass builds the features of both halves; storing them cuts the
     # many-join lineage before the medians, the fit and the scoring reuse it.
-    feats = stored(order_features(Tables(spark, data_dir)).where("ok_total"),
-                   "delivery_days_regression")
+    # Columns it does not read are left out, and with them the payment and review joins.
+    read = [f for f in DELIVERY_FEATURES if f != "lane_median"]
+    keys = ["order_id", "purchase_ts", "total_days", "seller_state", "customer_state"]
+    feats = stored(order_features(Tables(spark, data_dir)).where("ok_total")
+                   .select(*dict.fromkeys(keys + read)), "delivery_days_regression")
     split = F.to_date("purchase_ts") < F.lit(DELIVERY_SPLIT)
     lanes, overall = lane_medians(feats.where(split))
     train = _filled(with_lane_median(feats.where(split), lanes, overall), DELIVERY_FEATURES)
@@ -401,42 +433,52 @@ FORECAST_WEEKS = 4
 TREND_WEEKS = 12
 
 
-def late_delivery_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly late deliveries, with a linear-trend forecast of the next four weeks.
+def weekly_late_deliveries(mart: DataFrame) -> DataFrame:
+    """(week_start, late_cnt, complete) for every week from the first to the last delivery.
 
-    Weeks run Monday to Sunday by delivery date; the week holding the last
-    delivery is left out as incomplete. The trend is a least-squares line
-    over the last twelve complete weeks, computed by aggregates over the
-    weekly series (one row per week, a size set by the calendar).
+    Weeks run Monday to Sunday by delivery date; weeks without late deliveries
+    count 0. From the week of the last purchase on, orders that would still have
+    come are missing, so those weeks are not complete.
     """
-    mart = build_order_mart(Tables(spark, data_dir))
-    delivered = mart.where("ok_delay").select(
-        F.to_date(F.date_trunc("week", "delivered_ts")).alias("week_start"),
-        late_delivery().alias("late"))
-    last_week = delivered.agg(F.max("week_start").alias("_last"))
-    weekly = (delivered.groupBy("week_start")
-                       .agg(F.count_if("late").alias("late_cnt"),
-                            F.count(F.lit(1)).alias("delivered_cnt"))
-                       .join(F.broadcast(last_week), F.lit(True))
-                       .where(F.col("week_start") < F.col("_last"))
-                       .withColumn("_i", (F.datediff("week_start", F.lit("1970-01-05")) / 7)
-                                   .cast("int")))
-    recent_start = weekly.agg((F.max("_i") - (TREND_WEEKS - 1)).alias("_from"))
-    recent = weekly.join(F.broadcast(recent_start), F.lit(True)).where(F.col("_i") >= F.col("_from"))
-    fit = recent.agg(
-        (F.covar_pop("_i", "late_cnt") / F.var_pop("_i")).alias("_slope"),
-        F.avg("_i").alias("_mi"), F.avg("late_cnt").alias("_my"), F.max("_i").alias("_end"),
-        F.max("week_start").alias("_end_week"))
-    fit = fit.withColumn("_slope", F.coalesce(F.when(F.isnan("_slope"), None)
-                                              .otherwise(F.col("_slope")), F.lit(0.0)))
-    ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(FORECAST_WEEKS))).alias("_h"))
-    forecast = ahead.select(
-        F.date_add("_end_week", F.col("_h") * 7).alias("week_start"),
-        F.lit(None).cast("long").alias("late_cnt"),
-        F.greatest(F.lit(0.0), F.col("_my") + F.col("_slope")
-                   * (F.col("_end") + F.col("_h") - F.col("_mi"))).alias("forecast_late"),
-        F.lit(True).alias("is_forecast"))
-    history = weekly.select("week_start", F.col("late_cnt").cast("long"),
+    week = lambda ts: F.to_date(F.date_trunc("week", ts))
+    counts = (mart.where("ok_delay").select(week("delivered_ts").alias("week_start"), late_delivery().alias("late"))
+                  .groupBy("week_start").agg(F.count_if("late").alias("late_cnt")))
+    span = counts.agg(F.min("week_start").alias("_first"), F.max("week_start").alias("_last"))
+    weeks = span.where("_first IS NOT NULL").select(
+        F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
+    bought = mart.agg(week(F.max("purchase_ts")).alias("_bought"))
+    return (weeks.join(counts, "week_start", "left").join(F.broadcast(bought), F.lit(True))
+                 .select("week_start", F.coalesce("late_cnt", F.lit(0)).alias("late_cnt"),
+                         (F.col("week_start") < F.col("_bought")).alias("complete")))
+
+
+def forecast_weeks(weekly: DataFrame, weeks: int = FORECAST_WEEKS) -> DataFrame:
+    """(week_start, forecast_late) for the weeks after the last one of ``weekly``.
+
+    The mean of the last twelve complete weeks, plus their linear trend as far
+    as it explains them: a trend drowned in noise adds next to nothing.
+    """
+    number = (F.datediff("week_start", F.lit("1970-01-05")) / 7).cast("int")
+    weekly = weekly.withColumn("_i", number)
+    ends = weekly.agg(F.max(F.when(F.col("complete"), F.col("_i"))).alias("_until"),
+                      F.max("week_start").alias("_last"), F.max("_i").alias("_end"))
+    recent = weekly.join(F.broadcast(ends), F.lit(True)).where(
+        F.col("complete") & (F.col("_i") > F.col("_until") - TREND_WEEKS))
+    fit = recent.groupBy("_last", "_end").agg(
+        F.avg("late_cnt").alias("_level"), F.avg("_i").alias("_middle"),
+        F.coalesce(F.regr_slope("late_cnt", "_i") * F.regr_r2("late_cnt", "_i"), F.lit(0.0)).alias("_trend"))
+    ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(weeks))).alias("_h"))
+    return ahead.select(F.date_add("_last", F.col("_h") * 7).alias("week_start"), F.greatest(
+        F.lit(0.0), F.col("_level") + F.col("_trend") * (F.col("_end") + F.col("_h") - F.col("_middle")))
+        .alias("forecast_late"))
+
+
+def late_delivery_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly late deliveries so far, and a forecast for the four weeks after them."""
+    weekly = weekly_late_deliveries(build_order_mart(Tables(spark, data_dir)))
+    history = weekly.select("week_start", F.col("late_cnt").cast("long").alias("late_cnt"),
                             F.lit(None).cast("double").alias("forecast_late"),
                             F.lit(False).alias("is_forecast"))
+    forecast = forecast_weeks(weekly).select("week_start", F.lit(None).cast("long").alias("late_cnt"),
+                                             "forecast_late", F.lit(True).alias("is_forecast"))
     return history.unionByName(forecast).orderBy("week_start")

@@ -139,8 +139,8 @@ def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     category and task move.
     """
     t = Tables(spark, data_dir)
-    lines = categorised_lines(t).join(completed_orders(t).select("order_id"), "order_id",
-                                      "left_semi")
+    completed = with_quality_flags(t.orders).where("is_completed").select("order_id")
+    lines = categorised_lines(t).join(completed, "order_id", "left_semi")
     per_product = lines.groupBy("category", "product_id").agg(
         F.count(F.lit(1)).alias("units"), F.sum("price").alias("revenue"))
     rank = Window.partitionBy("category").orderBy(F.col("units").desc(), F.col("revenue").desc(),
@@ -152,9 +152,10 @@ def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOP_PRODUCTS_BY_CATEGORY_SQL = f"""
-WITH {CATEGORY_SQL_CTE}, {COMPLETED_SQL},
+WITH {CATEGORY_SQL_CTE},
 pp AS (SELECT category, product_id, count(*) AS units, sum(price) AS revenue
-       FROM cl WHERE order_id IN (SELECT order_id FROM co) GROUP BY 1, 2),
+       FROM cl WHERE order_id IN (SELECT order_id FROM shop_orders
+                                  WHERE trim(order_status, ' ') = 'delivered') GROUP BY 1, 2),
 r AS (SELECT *, row_number() OVER (PARTITION BY category ORDER BY units DESC, revenue DESC,
                                    product_id) AS product_rank FROM pp)
 SELECT category, CAST(product_rank AS INTEGER) AS product_rank, product_id, units, revenue

@@ -55,8 +55,8 @@ def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return (scored.groupBy("seller_id")
                   .agg(F.sum("lines").alias("line_cnt"),
                        F.count(F.lit(1)).alias("order_cnt"),
-                       F.sum("revenue").alias("revenue"),
-                       F.sum("freight").alias("freight"),
+                       F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
+                       F.sum("freight").cast("decimal(28,2)").alias("freight"),
                        F.count_if("ok_delay").alias("delay_cnt"),
                        F.count_if("is_late").alias("_late"),
                        F.avg("review_score").alias("avg_score"))

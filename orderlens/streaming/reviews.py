@@ -1,4 +1,4 @@
-"""Streaming review jobs: a restart-safe upsert of review versions, and daily counts.
+"""Streaming review jobs: a restart-safe table of review versions, and daily counts.
 
 Both read review files as a Structured Streaming file source with the
 declared schema, keep their progress in a checkpoint, and produce the same
@@ -12,16 +12,12 @@ from pyspark.sql import functions as F
 
 from orderlens import model
 from orderlens.functions import parse_ts
-from orderlens.session import path_exists, run_dir
+from orderlens.session import run_dir
 from orderlens.streaming.sources import table_stream
 
 REVIEW_KEY = ("review_id", "order_id")
 RAW_COLUMNS = ("review_score", "review_comment_title", "review_comment_message",
                "review_creation_date", "review_answer_timestamp")
-OUTPUT_COLUMNS = (*REVIEW_KEY, *RAW_COLUMNS, "version_cnt")
-# The target table is split into this many hash buckets of the key; a batch
-# rewrites only the buckets it touches.
-TARGET_BUCKETS = 64
 
 
 def version_struct():
@@ -37,48 +33,14 @@ def version_struct():
         F.col("review_answer_timestamp").alias("review_answer_timestamp"))
 
 
-def _bucket():
-    return F.pmod(F.xxhash64(*REVIEW_KEY), F.lit(TARGET_BUCKETS)).cast("int")
+def append_review_versions(batch: DataFrame, target: str) -> None:
+    """Add one micro-batch's distinct review rows to the target table.
 
-
-def _with_kept(df: DataFrame) -> DataFrame:
-    kept = F.array_max("versions")
-    return df.select(*REVIEW_KEY, "bucket", "versions",
-                     *[kept[c].alias(c) for c in RAW_COLUMNS],
-                     F.size("versions").cast("long").alias("version_cnt"))
-
-
-def upsert_review_versions(batch: DataFrame, target: str, staging: str) -> None:
-    """Merge one micro-batch into the target table by (review_id, order_id).
-
-    The target keeps, per key, the set of distinct versions seen and the
-    kept version. Only the buckets the batch touches are read, merged,
-    staged (so no job reads and overwrites one path) and rewritten with
-    dynamic partition overwrite. Merging is a set union, so replaying a
-    batch after a failure changes nothing.
+    Nothing stored is ever rewritten or removed. A batch replayed after a stop
+    adds rows that are there already, and those count once when read.
     """
-    spark = batch.sparkSession
-    incoming = (batch.where(F.col("review_id").isNotNull() & F.col("order_id").isNotNull())
-                     .groupBy(*REVIEW_KEY)
-                     .agg(F.array_distinct(F.collect_list(version_struct())).alias("_new"))
-                     .withColumn("bucket", _bucket()))
-    # At most TARGET_BUCKETS small integers come back to the driver.
-    touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    if path_exists(spark, target):
-        current = (spark.read.parquet(target).where(F.col("bucket").isin(touched))
-                        .select(*REVIEW_KEY, "bucket", F.col("versions").alias("_old")))
-    else:
-        current = incoming.select(*REVIEW_KEY, "bucket", F.col("_new").alias("_old")).limit(0)
-    merged = (current.join(incoming, [*REVIEW_KEY, "bucket"], "full_outer")
-                     .withColumn("versions", F.array_union(
-                         F.coalesce("_old", F.array()), F.coalesce("_new", F.array())))
-                     .drop("_old", "_new"))
-    _with_kept(merged).write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite")
-          .option("partitionOverwriteMode", "dynamic")
-          .partitionBy("bucket").parquet(target))
+    keyed = batch.where(F.col("review_id").isNotNull() & F.col("order_id").isNotNull())
+    keyed.select(*REVIEW_KEY, *RAW_COLUMNS).distinct().write.mode("append").parquet(target)
 
 
 def ingest_review_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
@@ -86,20 +48,22 @@ def ingest_review_stream(spark: SparkSession, source: str, target: str, checkpoi
     """Process every review file now available under ``source`` into ``target``,
     then stop. Rerunning with the same checkpoint picks up only new files."""
     stream = table_stream(spark, source, model.REVIEWS, files_per_batch)
-    staging_root = f"{checkpoint}/staging"
-
-    def apply(batch: DataFrame, epoch: int) -> None:
-        upsert_review_versions(batch, target, f"{staging_root}/epoch={epoch}")
-
-    query = (stream.writeStream.foreachBatch(apply)
+    query = (stream.writeStream
+                   .foreachBatch(lambda batch, epoch: append_review_versions(batch, target))
                    .option("checkpointLocation", f"{checkpoint}/state")
                    .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
 def read_review_versions(spark: SparkSession, target: str) -> DataFrame:
-    """The latest version of each review per order, with its version count."""
-    return spark.read.parquet(target).select(*OUTPUT_COLUMNS)
+    """The latest version of each review per order, with its version count.
+
+    Copies go before versions are compared, so no task gathers a review's rows.
+    """
+    rows = spark.read.parquet(target).distinct()
+    latest = (rows.groupBy(*REVIEW_KEY)
+                  .agg(F.max(version_struct()).alias("kept"), F.count(F.lit(1)).alias("version_cnt")))
+    return latest.select(*REVIEW_KEY, *[F.col("kept")[c].alias(c) for c in RAW_COLUMNS], "version_cnt")
 
 
 # ---------------------------------------------------------------- daily counts

@@ -34,3 +34,8 @@ def sf0001():
 @pytest.fixture(scope="session")
 def odd():
     return os.path.join(DATA_ROOT, "odd")
+
+
+@pytest.fixture(scope="session")
+def data_root():
+    return DATA_ROOT

@@ -48,7 +48,9 @@ def test_kmeans_is_a_stable_clustering(spark, request, data):
     assert np.all(((x - own) ** 2).sum(-1) <= dist.min(1) + 1e-9)
 
 
-def test_low_review_classifier_ranks_at_least_as_well_as_lateness(spark, sf001):
+@pytest.mark.parametrize("data", ["sf0.01", "sf0.1", "odd"])
+def test_low_review_classifier_ranks_at_least_as_well_as_lateness(spark, data_root, data):
+    sf001 = f"{data_root}/{data}"
     got = models.low_review_classifier(spark, sf001).toPandas()
     mart = marts.order_mart(spark, sf001).where(
         "review_score IS NOT NULL AND ok_delay AND to_date(purchase_ts) >= DATE'2018-05-01'")
@@ -177,3 +179,28 @@ def test_late_delivery_forecast_continues_the_weekly_series(spark, sf001):
     assert (weeks.diff().dropna() == pd.Timedelta(days=7)).all()
     assert ahead.week_start.min() > got[~got.is_forecast].week_start.max()
     assert isinstance(ahead.week_start.iloc[0], (dt.date, pd.Timestamp))
+
+
+def test_forecast_is_no_worse_than_repeating_the_recent_mean(spark, sf001):
+    weekly = models.weekly_late_deliveries(marts.build_order_mart(Tables(spark, sf001))).where("complete").toPandas()
+    weekly = weekly.sort_values("week_start").reset_index(drop=True)
+    errors, plain = [], []
+    for end in range(len(weekly) - 40, len(weekly) - 4, 6):
+        past, ahead = weekly[:end], weekly.late_cnt[end:end + 4].to_numpy()
+        got = models.forecast_weeks(spark.createDataFrame(past)).orderBy("week_start").toPandas()
+        assert list(got.week_start) == list(weekly.week_start[end:end + 4])
+        errors.append(np.abs(got.forecast_late - ahead).mean())
+        plain.append(np.abs(past.late_cnt[-models.TREND_WEEKS:].mean() - ahead).mean())
+    assert np.mean(errors) <= 1.05 * np.mean(plain)
+
+
+def test_clusters_settle_from_a_bad_start_and_none_stays_empty(spark):
+    """A long even line, and three of four centres too far off to have members."""
+    people = spark.createDataFrame([(float(i), 0.0, 0.0) for i in range(120)], "x_recency double, x_frequency double, x_monetary double")
+    assigned, centres = models.settled_clusters(people, [(0.0, 0.0, 0.0)] + [(-1e6, 0.0, 0.0)] * 3)
+    df = assigned.toPandas()
+    assert sorted(df.cluster.unique()) == [0, 1, 2, 3]
+    at = np.array([c[0] for c in centres])
+    assert np.allclose(df.groupby("cluster").x_recency.mean(), at)
+    own = np.abs(df.x_recency - at[df.cluster])
+    assert np.all(own <= np.abs(df.x_recency.to_numpy()[:, None] - at).min(1) + 1e-9)
