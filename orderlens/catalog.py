@@ -11,6 +11,7 @@ from orderlens.plans import customers as c
 from orderlens.plans import approx as ap
 from orderlens.plans import fulfilment as fu
 from orderlens.plans import integrity as i
+from orderlens.plans import operations as op
 from orderlens.plans import payments as pa
 from orderlens.plans import products as pr
 from orderlens.plans import quality as q
@@ -23,6 +24,14 @@ from orderlens.streaming import deliveries as sd
 from orderlens.streaming import reviews as sr
 
 JOBS = {
+    "fulfilment_backlog_daily": op.fulfilment_backlog_daily,
+    "late_delivery_cause": op.late_delivery_cause,
+    "seller_churn_by_cohort": op.seller_churn_by_cohort,
+    "review_response_time": op.review_response_time,
+    "complaint_terms": op.complaint_terms,
+    "basket_value_by_state_pair": op.basket_value_by_state_pair,
+    "dashboard_cube": op.dashboard_cube,
+    "repurchase_after_delivery": op.repurchase_after_delivery,
     "table_row_counts": v.table_row_counts,
     "key_uniqueness": v.key_uniqueness,
     "item_key_multiplicity": v.item_key_multiplicity,
@@ -113,6 +122,13 @@ JOBS = {
 }
 
 REFERENCE_SQL = {
+    "fulfilment_backlog_daily": op.FULFILMENT_BACKLOG_DAILY_SQL,
+    "late_delivery_cause": op.LATE_DELIVERY_CAUSE_SQL,
+    "seller_churn_by_cohort": op.SELLER_CHURN_BY_COHORT_SQL,
+    "review_response_time": op.REVIEW_RESPONSE_TIME_SQL,
+    "basket_value_by_state_pair": op.BASKET_VALUE_BY_STATE_PAIR_SQL,
+    "dashboard_cube": op.DASHBOARD_CUBE_SQL,
+    "repurchase_after_delivery": op.REPURCHASE_AFTER_DELIVERY_SQL,
     "table_row_counts": v.TABLE_ROW_COUNTS_SQL,
     "key_uniqueness": v.KEY_UNIQUENESS_SQL,
     "item_key_multiplicity": v.ITEM_KEY_MULTIPLICITY_SQL,

@@ -1,10 +1,13 @@
 """Answers that must not depend on settings, replays or tables being full."""
 
+import math
+
+import pytest
 from pyspark.sql import functions as F
 
 from orderlens import model
 from orderlens.operators.ranking import running_position
-from orderlens.plans import marts, products, sellers
+from orderlens.plans import marts, operations, products, sellers
 from orderlens.session import run_dir
 from orderlens.streaming import reviews
 
@@ -59,3 +62,14 @@ def test_replayed_review_batches_change_nothing(spark, sf0001):
         reviews.append_review_versions(batch, twice)
     first, second = (sorted(map(str, reviews.read_review_versions(spark, t).collect())) for t in (once, twice))
     assert first == second and len(first) == table.select("review_id", "order_id").distinct().count()
+
+
+def test_complaint_terms_ignore_case_accents_and_marks(spark, sf0001):
+    # Reviews made up for this test.
+    rows = [("a", 1, "NÃO", "não chegou!\n😀 chegou_2"), ("a", 1, "NÃO", "não chegou!\n😀 chegou_2"), ("b", 2, None, "nao"),
+            ("c", 5, "bom", None), ("d", 4, None, None), ("e", 5, " ", "123")]
+    made_up = spark.createDataFrame(rows, "review_id string, review_score int, review_comment_title string, review_comment_message string")
+    whole = lambda df: made_up.select(*[F.col(c) if c in made_up.columns else F.lit(None).cast(t).alias(c) for c, t in df.dtypes])
+    got = operations.complaint_terms(spark, tables_with(spark, sf0001, **{model.REVIEWS: whole})).collect()
+    assert {r.word: (r.low_cnt, r.other_cnt) for r in got} == {"nao": (2, 0), "chegou": (1, 0), "bom": (0, 1)}
+    assert next(r.log_ratio for r in got if r.word == "nao") == pytest.approx(math.log((2.5 / 3) / (0.5 / 2)))
