@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from orderlens import model
 from orderlens.plans.marts import build_order_mart
-from orderlens.session import path_exists
+from orderlens.session import path_exists, stored
 from orderlens.sources import Tables
 
 MERGED_COLUMNS = ("order_id", "customer_unique_id", "order_status", "purchase_ts",
@@ -42,42 +42,52 @@ def write_raw_batch(batch: Tables, store: str, batch_id: int) -> None:
               .partitionBy("batch").parquet(_raw_path(store, table)))
 
 
-def current_raw(spark: SparkSession, store: str, upto: int) -> Tables:
-    """All raw rows of batches up to ``upto``; each order_id and customer_id
-    reduced to its copy from the latest batch."""
-    frames = {}
+def _raw_rows(spark: SparkSession, store: str, table: str, upto: int) -> DataFrame:
+    return spark.read.parquet(_raw_path(store, table)).where(F.col("batch") <= upto)
+
+
+def _latest(rows: DataFrame, table: str) -> DataFrame:
+    """Each key of an orders or buyers table reduced to its copy from the latest batch."""
+    cols = model.SCHEMAS[table].fieldNames()
+    latest = F.max_by(F.struct(*cols), F.struct("batch", *cols))
+    return rows.groupBy(model.KEYS[table][0]).agg(latest.alias("_r")).select("_r.*")
+
+
+def current_raw(spark: SparkSession, store: str, upto: int, order_ids: DataFrame | None = None) -> Tables:
+    """Raw rows of batches up to ``upto``, orders and buyers in their latest copy.
+
+    With ``order_ids`` only the rows of these orders and of their buyers, picked
+    before any copy is compared, so the rest of the history isn't shuffled.
+    """
+    def rows(table: str) -> DataFrame:
+        found = _raw_rows(spark, store, table, upto)
+        return found if order_ids is None else found.join(order_ids, "order_id", "left_semi")
+
+    orders = _latest(rows(model.ORDERS), model.ORDERS)
+    buyers = _raw_rows(spark, store, model.BUYERS, upto)
+    if order_ids is not None:
+        buyers = buyers.join(orders.select("customer_id"), "customer_id", "left_semi")
+    frames = {model.ORDERS: orders, model.BUYERS: _latest(buyers, model.BUYERS)}
     for table in RAW_TABLES:
-        cols = model.SCHEMAS[table].fieldNames()
-        raw = spark.read.parquet(_raw_path(store, table)).where(F.col("batch") <= upto)
-        if table in (model.ORDERS, model.BUYERS):
-            key = model.KEYS[table][0]
-            latest = F.max_by(F.struct(*cols), F.struct("batch", *cols))
-            frames[table] = raw.groupBy(key).agg(latest.alias("_r")).select("_r.*")
-        else:
-            frames[table] = raw.select(*cols)
+        if table not in frames:
+            frames[table] = rows(table).select(*model.SCHEMAS[table].fieldNames())
     return Tables(spark, frames=frames)
 
 
-def touched_orders(batch: Tables, raw: Tables) -> DataFrame:
-    """Order ids whose mart row the batch can change."""
+def touched_orders(batch: Tables, order_rows: DataFrame) -> DataFrame:
+    """Order ids whose mart row the batch can change.
+
+    ``order_rows`` holds every stored copy of every order: an order counts if
+    any copy names a buyer of the batch.
+    """
     ids = batch.orders.select("order_id")
     for child in (batch.lines, batch.payments, batch.reviews):
         ids = ids.unionByName(child.select("order_id"))
-    by_buyer = raw.orders.join(batch.buyers.select("customer_id"), "customer_id",
+    by_buyer = order_rows.join(batch.buyers.select("customer_id"), "customer_id",
                                "left_semi").select("order_id")
     return ids.unionByName(by_buyer).where(F.col("order_id").isNotNull()).distinct()
 
 
-def rebuild_orders(raw: Tables, order_ids: DataFrame) -> DataFrame:
-    """Mart rows for the given orders, from all of their raw rows."""
-    def only(df: DataFrame) -> DataFrame:
-        return df.join(order_ids, "order_id", "left_semi")
-    subset = raw.with_frames(**{model.ORDERS: only(raw.orders), model.LINES: only(raw.lines),
-                                model.PAYMENTS: only(raw.payments),
-                                model.REVIEWS: only(raw.reviews)})
-    return build_order_mart(subset)
-
-
 def start_mart_store(spark: SparkSession, first: Tables, store: str) -> DataFrame:
     """Create a store from the first batch: raw rows and mart version 1."""
     write_raw_batch(first, store, 1)
@@ -92,10 +102,9 @@ def merge_batch(spark: SparkSession, batch: Tables, store: str, batch_id: int) -
     if not path_exists(spark, previous):
         raise FileNotFoundError(f"mart version {batch_id - 1} is missing from {store}")
     write_raw_batch(batch, store, batch_id)
-    raw = current_raw(spark, store, batch_id)
-    touched = touched_orders(batch, raw)
+    touched = stored(touched_orders(batch, _raw_rows(spark, store, model.ORDERS, batch_id)), "touched_orders")
     kept = spark.read.parquet(previous).join(touched, "order_id", "left_anti")
-    merged = kept.unionByName(rebuild_orders(raw, touched))
+    merged = kept.unionByName(build_order_mart(current_raw(spark, store, batch_id, touched)))
     merged.write.mode("overwrite").parquet(_mart_path(store, batch_id))
     return spark.read.parquet(_mart_path(store, batch_id))
 

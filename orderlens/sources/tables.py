@@ -39,10 +39,6 @@ class Tables:
             self._frames[name] = read_table(self.spark, self.data_dir, name)
         return self._frames[name]
 
-    def with_frames(self, **frames: DataFrame) -> "Tables":
-        merged = {**self._frames, **frames}
-        return Tables(self.spark, self.data_dir, merged)
-
     @property
     def orders(self) -> DataFrame:
         return self.get(model.ORDERS)
