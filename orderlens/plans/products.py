@@ -31,11 +31,19 @@ def product_categories(t: Tables) -> DataFrame:
                             .alias("category")))
 
 
+def _with_category(lines: DataFrame, t: Tables) -> DataFrame:
+    return (lines.join(product_categories(t), "product_id", "left")
+                 .withColumn("category", F.coalesce("category", F.lit("unknown"))))
+
+
 def categorised_lines(t: Tables) -> DataFrame:
     """Distinct order lines with their ``category``."""
-    return (t.lines.dropDuplicates()
-                   .join(product_categories(t), "product_id", "left")
-                   .withColumn("category", F.coalesce("category", F.lit("unknown"))))
+    return _with_category(t.lines.dropDuplicates(), t)
+
+
+def order_categories(t: Tables) -> DataFrame:
+    """Distinct (order_id, category) pairs; repeated lines can't matter to them."""
+    return _with_category(t.lines.select("order_id", "product_id"), t).select("order_id", "category").distinct()
 
 
 CATEGORY_SQL_CTE = """pc AS (
@@ -169,7 +177,7 @@ def order_baskets(t: Tables) -> DataFrame:
     ``collect_set`` is combined map-side and bounded by the number of
     categories, however many lines one order has.
     """
-    return (categorised_lines(t).where(F.col("order_id").isNotNull())
+    return (order_categories(t).where(F.col("order_id").isNotNull())
             .groupBy("order_id")
             .agg(F.array_sort(F.collect_set("category")).alias("items")))
 
@@ -246,7 +254,7 @@ def review_score_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean settled review score and low-score share per category; an order
     counts once for every category among its lines."""
     t = Tables(spark, data_dir)
-    order_cats = categorised_lines(t).select("order_id", "category").distinct()
+    order_cats = order_categories(t)
     scores = settled_reviews(t.reviews).select("order_id", "review_score")
     return (order_cats.join(scores, "order_id", "inner")
                       .groupBy("category")
@@ -283,7 +291,7 @@ def category_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
               .where(F.col("is_completed") & F.col("purchase_ts").isNotNull()
                      & F.col("customer_unique_id").isNotNull())
               .select("order_id", F.col("customer_unique_id").alias("person"), "purchase_ts"))
-    order_cats = categorised_lines(t).select("order_id", "category").distinct()
+    order_cats = order_categories(t)
     per_person = orders.groupBy("person").agg(
         F.min_by("order_id", F.struct("purchase_ts", "order_id")).alias("first_order"),
         F.min("purchase_ts").alias("first_ts"),

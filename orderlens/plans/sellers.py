@@ -149,7 +149,7 @@ def seller_activity_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     months = (with_quality_flags(t.orders).where(F.col("purchase_ts").isNotNull())
               .select("order_id", month_start("purchase_ts").alias("month")))
-    sales = t.lines.dropDuplicates().join(months, "order_id", "inner")
+    sales = t.lines.select("seller_id", "order_id").distinct().join(months, "order_id", "inner")
     per_seller = sales.groupBy("seller_id").agg(F.collect_set("month").alias("months"))
     active = per_seller.select(F.array_min("months").alias("cohort_month"),
                                F.explode("months").alias("month"))
@@ -335,7 +335,7 @@ def seller_review_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     of all lines still adds only a few dozen rows to it.
     """
     t = Tables(spark, data_dir)
-    pairs = t.lines.dropDuplicates().select("seller_id", "order_id").distinct()
+    pairs = t.lines.select("seller_id", "order_id").distinct()
     facts = order_facts(t).where(F.col("review_score").isNotNull()
                                  & F.col("purchase_ts").isNotNull())
     monthly = (pairs.join(facts, "order_id", "inner")
