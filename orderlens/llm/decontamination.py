@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.broadcasts import broadcast_if_small
+from orderlens.llm.keys import document_key
 from orderlens.session import stored
 
 WINDOW_WORDS = 10
@@ -73,9 +74,8 @@ def _rarest_places(items: DataFrame, places: DataFrame) -> DataFrame:
 def benchmark_spans(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Occurrences of benchmark windows: (doc, item_id, first_word, last_word), counted from 0.
 
-    ``doc`` is a struct of the row's doc_id and a hash of its text, so rows that
-    repeat an id with another text stay apart. Neighbouring windows of one item
-    make one span. Null texts and items without words match nothing.
+    ``doc`` is the document key. Neighbouring windows of one item make one span.
+    Null texts and items without words match nothing.
     """
     items = stored(_items(benchmark), "benchmark_items")
     widths = sorted(r[0] for r in items.select("width").distinct().collect())
@@ -105,10 +105,6 @@ def benchmark_spans(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             .select("doc", "item_id", "first_word", "last_word"))
 
 
-def document_key() -> Column:
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-
-
 def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc, n_hit, item_ids) of documents that hold a benchmark passage.
 

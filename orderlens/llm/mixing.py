@@ -11,8 +11,10 @@ the source stay the same to the last pair.
 Pairing runs as a reduction tree: blocks of a source's documents are settled at
 the same time, each leaves one document with a fraction, and those meet in
 blocks one level up, until one per source is left. It is taken if its fraction
-is at least a half, so a source misses its target by half a document at most.
-The random choices are hashes of the ids, so reruns agree.
+is at least a half. Large documents last longest, so that alone could miss the
+target by half of a large document; the settled document whose size comes
+nearest to what is missing then changes sides. The random choices are hashes of
+the documents, so reruns agree.
 
 All steps are DataFrame expressions. Blocks are bounded, so a source holding
 most rows is only more blocks.
@@ -20,10 +22,13 @@ most rows is only more blocks.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.broadcasts import broadcast_if_small
+from orderlens.llm.keys import document_key
 from orderlens.session import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -33,6 +38,8 @@ MAX_COPIES = 2
 BLOCK_ROWS = 64
 # Fractions are held as whole numbers of these parts of a word, so sums are exact.
 PARTS = 1024
+# Where a document was settled: the tree's level, the block and the position in it.
+PLACE = "struct<level:int,block:long,at:int>"
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, total_share: float = TOTAL_SHARE,
@@ -83,6 +90,27 @@ def _settle(items: Column, seed: int) -> Column:
     return F.aggregate(rest, F.struct(first.alias("carried"), F.slice(items, 1, 0).alias("settled")), meet)
 
 
+def _corrections(last: DataFrame, settled: DataFrame) -> DataFrame:
+    """(__source, change): the place of the settled document that makes up for the last one.
+
+    ``last`` has the one document per source that still has a fraction. Taking or
+    leaving it leaves ``missing`` words too few, or too many if negative. The
+    change that comes nearest counts, if it at least halves what is missing.
+    """
+    item = F.col("item")
+    missing = item["part"] - F.when(_is_taken(item), item["full"]).otherwise(0)
+    ends = last.select(F.col("source").alias("__source"), missing.alias("missing")).where("missing <> 0")
+    gained = F.when(item["part"] == 0, item["full"]).otherwise(-item["full"])
+    return (settled.join(broadcast_if_small(stored(ends, "mixing_ends")), F.col("source").eqNullSafe(F.col("__source")))
+            .select("__source", "missing", "place", F.abs(F.col("missing") - gained).alias("miss"))
+            .where(2 * F.col("miss") <= F.abs("missing"))
+            .groupBy("__source").agg(F.min(F.struct("miss", "place"))["place"].alias("change")))
+
+
+def _is_taken(item: Column) -> Column:
+    return (item["part"] > 0) & (2 * item["part"] >= item["full"])
+
+
 def round_copies(rows: DataFrame, seed: int = 0, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """``rows`` with ``copies``, how often each document is taken.
 
@@ -101,43 +129,49 @@ def round_copies(rows: DataFrame, seed: int = 0, block_rows: int = BLOCK_ROWS) -
     while True:
         ended = stored(level.groupBy("source", "block").agg(F.array_sort(F.collect_list("item")).alias("items"))
                        .select("source", "block", _settle(F.col("items"), seed).alias("r")), "mixing")
-        settled.append(ended.select("source", F.explode("r.settled").alias("item")))
+        settled.append(ended.select("source", "block", F.posexplode("r.settled").alias("at", "item"))
+                       .select("source", F.struct(F.lit(len(settled)).alias("level"), "block", "at").cast(PLACE).alias("place"), "item"))
         level = ended.select("source", F.floor(F.col("block") / block_rows).alias("block"), F.col("r.carried").alias("item"))
         if n_blocks <= 1:
             break
         n_blocks = -(-n_blocks // block_rows)
-    out = level.select("source", "item")
-    for part in settled:
-        out = out.unionByName(part)
-    taken = F.when((F.col("part") > 0) & (2 * F.col("part") >= F.col("full")), 1).otherwise(0)
-    return (out.select("source", "item.*")
-            .select("doc_id", "source", "size", "source_size", "target", (F.col("whole") + taken).alias("copies")))
+    last = level.select("source", F.lit(None).cast(PLACE).alias("place"), "item")
+    done = reduce(DataFrame.unionByName, settled)
+    changes = broadcast_if_small(stored(_corrections(last, done), "mixing_corrections"))
+    changed = F.coalesce(F.col("place") == F.col("change"), F.lit(False))
+    return (done.unionByName(last).join(changes, F.col("source").eqNullSafe(F.col("__source")), "left")
+            .withColumn("taken", (_is_taken(F.col("item")) != changed).cast("int"))
+            .select("source", "taken", "item.*")
+            .select("doc_id", "source", "size", "source_size", "target", (F.col("whole") + F.col("taken")).alias("copies")))
 
 
 def mix_sources(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", source: str = "source",
                 seed: int = 0) -> DataFrame:
-    """(doc_id, source, size, source_size, target, copies) per row of ``docs``.
+    """(doc_id, source, size, source_size, target, copies, doc) per row of ``docs``.
 
-    A null text has size 0; null is a source of its own. The text is read once,
-    to count its words.
+    ``doc`` is the document key, on which the random choices rest. A null text
+    has size 0; null is a source of its own. The text is read once, to count its
+    words and hash it.
     """
-    sizes = stored(docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{source}`").alias("source"),
+    sizes = stored(docs.select(document_key(doc_id, text).alias("doc_id"),
+                               F.col(f"`{source}`").alias("source"),
                                F.coalesce(F.regexp_count(F.col(f"`{text}`"), F.lit(WORD)), F.lit(0)).cast("long").alias("size")),
                    "mixing_sizes")
     targets = broadcast_if_small(stored(source_targets(sizes), "mixing_targets"))
     own = targets.withColumnRenamed("source", "__source")
     rows = sizes.join(own, F.col("source").eqNullSafe(F.col("__source"))).drop("__source")
-    return round_copies(rows, seed)
+    return (round_copies(rows, seed).withColumnRenamed("doc_id", "doc")
+            .select("doc.doc_id", "source", "size", "source_size", "target", "copies", "doc"))
 
 
 def mixed_documents(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", source: str = "source") -> DataFrame:
     """The mix itself: each document as often as it is taken, in the columns of ``docs``.
 
-    Rows that share an id are all taken as often as the one taken most.
+    Rows that repeat both id and text are all taken as often as the one taken most.
     """
-    copies = (mix_sources(docs, text, doc_id, source).groupBy(F.col("doc_id").alias("__id"))
+    copies = (mix_sources(docs, text, doc_id, source).groupBy(F.col("doc").alias("__doc"))
               .agg(F.max("copies").cast("int").alias("__copies")).where("__copies > 0"))
-    return (docs.join(broadcast_if_small(stored(copies, "mixing_copies")), F.col(f"`{doc_id}`").eqNullSafe(F.col("__id")))
+    return (docs.join(broadcast_if_small(stored(copies, "mixing_copies")), document_key(doc_id, text) == F.col("__doc"))
             .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
             .select(*[F.col(f"`{c}`") for c in docs.columns]))
 

@@ -32,6 +32,7 @@ from pyspark.sql.types import LongType
 
 from orderlens.llm.broadcasts import broadcast_if_small
 from orderlens.llm.components import connected_components
+from orderlens.llm.keys import document_key
 from orderlens.session import stored
 
 HASH_SEED = 42
@@ -133,30 +134,41 @@ def near_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 def near_duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
                           shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """(doc_id, fp, component_id) per row of ``docs``; component_id is the group's smallest id.
+    """(doc_id, fp, component_id, doc, kept) per row of ``docs``.
 
-    Texts without words share fingerprint 0 and are grouped like any others. A
-    row with a null id is grouped too, but never names a group unless all ids
-    in it are null; then component_id is null.
+    component_id is the group's smallest id. ``doc`` is the row's document key and
+    ``kept`` that of the one document that stands for the group. Texts without
+    words share fingerprint 0 and are grouped like any others. A row with a null
+    id is grouped too, but never names a group unless all ids in it are null;
+    then component_id is null.
     """
-    prints = stored(docs.select(F.col(f"`{doc_id}`").alias("doc_id"), simhash(F.col(f"`{text}`"), shingle_words).alias("fp")),
+    prints = stored(docs.select(document_key(doc_id, text).alias("doc"), simhash(F.col(f"`{text}`"), shingle_words).alias("fp")),
                     "fingerprints")
-    folded = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct_fingerprints")
+    ids_first = F.struct(F.col("doc.doc_id").isNull().alias("no_id"), "doc")
+    folded = stored(prints.groupBy("fp").agg(F.min(ids_first).alias("first")), "distinct_fingerprints")
     linked = connected_components(near_fingerprints(folded, max_bits), "a", "b")
     placed = folded.join(linked.withColumnRenamed("node", "fp"), "fp", "left").withColumn("component", F.coalesce("component", "fp"))
-    names = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return prints.join(placed.join(names, "component").select("fp", "component_id"), "fp").select("doc_id", "fp", "component_id")
+    names = placed.groupBy("component").agg(F.min("first").alias("kept"))
+    return (prints.join(placed.join(names, "component").select("fp", F.col("kept.doc").alias("kept")), "fp")
+            .select("doc.doc_id", "fp", F.col("kept.doc_id").alias("component_id"), "doc", "kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """One document of each group, that with the smallest id, in the columns of ``docs``.
 
-    Rows with a null id are kept: nothing tells which group they belong to. So
-    are all rows that share the kept id.
+    Rows without an id go if any other of their group stays. Of rows that repeat
+    both id and text one stays.
     """
     groups = near_duplicate_groups(docs, text, doc_id)
-    dropped = stored(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("__dropped_id")), "dropped_copies")
-    return docs.join(broadcast_if_small(dropped), F.col(f"`{doc_id}`") == F.col("__dropped_id"), "left_anti")
+    marked = stored(groups.groupBy(F.col("doc").alias("__doc"))
+                    .agg(F.max(F.col("doc") != F.col("kept")).alias("__copy"), F.count("*").alias("__rows"))
+                    .where("__copy OR __rows > 1").select("__doc", "__copy"), "dropped_copies")
+    same = document_key(doc_id, text) == F.col("__doc")
+    single = docs.join(broadcast_if_small(marked), same, "left_anti")
+    repeated = marked.where("NOT __copy")
+    if repeated.isEmpty():
+        return single
+    return single.unionByName(docs.join(broadcast_if_small(repeated), same, "left_semi").dropDuplicates([doc_id, text]))
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,10 +67,18 @@ def test_one_of_each_group_stays(documents):
     docs = docs.withColumn("fp", F.lit("kept"))
     kept = near_duplicates.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} == {None, 2, 5, 7}
+    assert sorted(r.doc_id for r in kept.collect()) == [2, 5, 7]
     assert near_duplicates.drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_repeated_and_missing_ids_leave_one_document_a_group(documents):
+    first, second, third = (" ".join(f"{w}{i}" for i in range(300)) for w in "abc")
+    docs = documents((1, first), (2, first), (2, second), (2, second), (3, second), (None, third), (None, third))
+    kept = near_duplicates.drop_near_duplicates(docs).collect()
+    assert sorted(r.text for r in kept) == [first, second, third]
+    assert {r.text: r.doc_id for r in kept} == {first: 1, second: 2, third: None}
+
+
 def brute_hits(docs, items):
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     windows = defaultdict(set)
@@ -128,12 +136,21 @@ def test_mix_meets_targets_and_repeats_itself(spark, documents):
         assert 0 <= r.copies <= 2
         taken[r.source] += r.copies * r.size
         target[r.source] = r.target
-    assert all(abs(taken[s] - t) <= 41 for s, t in target.items())
+    assert all(abs(taken[s] - t) <= 1 for s, t in target.items())
     mixed = mixing.mixed_documents(docs)
     assert mixed.columns == docs.columns
     assert mixed.count() == sum(r.copies for r in rows)
 
 
+def test_a_large_document_does_not_spoil_the_target(documents):
+    docs = documents(*[(i, "w " * (1200 if i == 7 else 10 * i), s) for i in range(60) for s in "abc"])
+    taken, target = defaultdict(int), {}
+    for r in mixing.mix_sources(docs).collect():
+        taken[r.source] += r.copies * r.size
+        target[r.source] = r.target
+    assert all(abs(taken[s] - t) <= 0.01 * t for s, t in target.items())
+
+
 def test_rounding_keeps_expected_copies(spark):
     rows = spark.createDataFrame([(i, "s", 10 + i, 0, 9, 0.0) for i in range(9)],
                                  "doc_id long, source string, size long, source_size long, source_rows long, target double")
