@@ -15,6 +15,7 @@ from orderlens.plans import operations as op
 from orderlens.plans import payments as pa
 from orderlens.plans import products as pr
 from orderlens.plans import quality as q
+from orderlens.plans import recommendations as rc
 from orderlens.plans import reviews_geo as rg
 from orderlens.plans import sellers as se
 from orderlens.plans import marts as m
@@ -24,6 +25,7 @@ from orderlens.streaming import deliveries as sd
 from orderlens.streaming import reviews as sr
 
 JOBS = {
+    "product_recommendations": rc.product_recommendations,
     "fulfilment_backlog_daily": op.fulfilment_backlog_daily,
     "late_delivery_cause": op.late_delivery_cause,
     "seller_churn_by_cohort": op.seller_churn_by_cohort,

@@ -246,10 +246,8 @@ def low_review_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 REPURCHASE_WINDOW_DAYS = 180
 REPURCHASE_COHORT_END = dt.date(2018, 4, 1)
 REPURCHASE_SPLIT = dt.date(2018, 1, 1)
-REPURCHASE_FEATURES = ["item_cnt", "price_sum", "freight_sum", "payment_value", "installments",
-                       "boleto", "voucher", "review_score", "total_days", "days_late",
-                       "is_completed", "purchase_month", "purchase_day", "seller_cnt",
-                       "distance_km"]
+# When people came, how the first order was reviewed and how late it was.
+REPURCHASE_FEATURES = ["purchase_day", "review_score", "days_late"]
 
 
 def first_orders(feats: DataFrame) -> DataFrame:
@@ -271,11 +269,6 @@ def first_orders(feats: DataFrame) -> DataFrame:
                  .withColumn("label", F.coalesce("_again", F.lit(0.0))).drop("_again"))
 
 
-# Few features generalise best here: the repeat rate drifts with the date of
-# the first purchase, and the first review and lateness carry the rest.
-REPURCHASE_MODEL_FEATURES = ["purchase_day", "review_score", "days_late"]
-
-
 def repurchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chance that a new buyer orders again within 180 days of the first order,
     from facts known by that order's delivery and review.
@@ -284,14 +277,13 @@ def repurchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     scores people first buying from then until 2018-04-01.
     """
     people = first_orders(order_features(Tables(spark, data_dir)))
-    people = _filled(people.withColumn("is_completed", F.col("is_completed").cast("int")),
-                     REPURCHASE_FEATURES)
+    people = _filled(people, REPURCHASE_FEATURES)
     day = F.to_date("purchase_ts")
     people = stored(people.where(day < F.lit(REPURCHASE_COHORT_END)), "repurchase_propensity")
     train = people.where(day < F.lit(REPURCHASE_SPLIT))
     test = people.where(day >= F.lit(REPURCHASE_SPLIT))
     model = Pipeline(stages=[
-        _assembled(REPURCHASE_MODEL_FEATURES),
+        _assembled(REPURCHASE_FEATURES),
         StandardScaler(inputCol="features", outputCol="scaled"),
         LogisticRegression(labelCol="label", featuresCol="scaled", regParam=0.0,
                            maxIter=100)]).fit(train)

@@ -47,12 +47,16 @@ def seller_loyalty(known: DataFrame) -> DataFrame:
         F.lit(0.0), (F.col("back") - 2 * error - F.col("chance")) / (1 - F.col("chance")))), F.lit(0.0)).alias("loyalty"))
 
 
-def _ranked(known: DataFrame, by: list[str]) -> DataFrame:
-    """Products by their number of buyers, as (``by``, product_id, place, share)."""
+def _ranked(known: DataFrame, by: list[str], places: int) -> DataFrame:
+    """The first ``places`` products by number of buyers, as (``by``, product_id, place, share).
+
+    The bound on the place lets every task drop the rest before the ranking.
+    """
     buyers = known.select(*by, "person", "product_id").distinct().groupBy(*by, "product_id").agg(F.count("*").alias("n"))
     order = Window.partitionBy(*by).orderBy(F.desc("n"), "product_id")
-    everyone = Window.partitionBy(*by)
-    return buyers.select(*by, "product_id", F.row_number().over(order).alias("place"), (F.col("n") / F.sum("n").over(everyone)).alias("share"))
+    totals = buyers.groupBy(*by).agg(F.sum("n").alias("all"))
+    first = buyers.withColumn("place", F.row_number().over(order)).where(F.col("place") <= places)
+    return first.join(totals, by or F.lit(True)).select(*by, "product_id", "place", (F.col("n") / F.col("all")).alias("share"))
 
 
 def recommend(known: DataFrame, offers: int = OFFERS) -> DataFrame:
@@ -67,8 +71,9 @@ def recommend(known: DataFrame, offers: int = OFFERS) -> DataFrame:
 
     def best(by: list[str]) -> DataFrame:
         reach = known.groupBy("person", *by).agg((F.count_distinct("product_id") + offers).cast("int").alias("reach"))
+        farthest = reach.agg(F.max("reach")).first()[0] or 0
         looked = reach.select("person", *by, F.explode(F.sequence(F.lit(1), F.col("reach"))).alias("place"))
-        return looked.join(_ranked(known, by), [*by, "place"])
+        return looked.join(_ranked(known, by, farthest), [*by, "place"])
 
     popular = best([]).join(loyalty, F.lit(True)).select("person", "product_id", ((1 - F.col("loyalty")) * F.col("share")).alias("score"))
     familiar = (best(["seller_id"]).join(loyalty.where("loyalty > 0"), F.lit(True))
