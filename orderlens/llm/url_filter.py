@@ -8,9 +8,10 @@ smoothing down to single characters). A url without a rule is judged by the
 difference of both log-likelihoods per character, against a threshold that
 separates best the decided urls held back from the counts.
 
-Urls that differ in numbers alone are one pattern. Counting, smoothing and
-scoring are joins and aggregates over patterns and their character groups, so
-the models grow with the data and nothing but the threshold reaches the driver.
+The models read the whole url, with its numbers, query and fragment; only equal
+urls are counted together. Counting, smoothing and scoring are joins and
+aggregates over distinct urls and their character groups, so the models grow
+with the data and nothing but the threshold reaches the driver.
 """
 
 from __future__ import annotations
@@ -55,16 +56,11 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.coalesce(*[F.when(fits(r), F.lit(r)) for r in longest_first], F.lit(None).cast("string"))
 
 
-def url_pattern(host: Column, path: Column) -> Column:
-    """Host and path with every number as one 0, which is what the models read."""
-    return F.regexp_replace(F.translate(F.concat(host, path), CAPITALS, SMALL), "[0-9]+", "0")
-
-
-def _groups(patterns: DataFrame) -> DataFrame:
-    """One row per character of a pattern, with the ``ORDER`` characters that end in it."""
-    padded = F.concat(F.lit(START * (ORDER - 1)), F.col("pattern"), F.lit(END))
-    return patterns.withColumn("gram", F.explode(F.transform(
-        F.sequence(F.lit(1), F.length("pattern") + 1), lambda i: F.substring(padded, i, F.lit(ORDER)))))
+def _groups(urls: DataFrame) -> DataFrame:
+    """One row per character of a url, with the ``ORDER`` characters that end in it, in place of ``url``."""
+    padded = F.concat(F.lit(START * (ORDER - 1)), F.col("url"), F.lit(END))
+    each = F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{ORDER}}}))."), F.lit(1))
+    return urls.withColumn("gram", F.explode(each)).drop("url")
 
 
 def _model(grams: DataFrame) -> DataFrame:
@@ -95,14 +91,14 @@ def _model(grams: DataFrame) -> DataFrame:
     return shorter.select(F.col("tail").alias("gram"), F.log(F.col("accepted_less") / F.col("rejected_less")).alias("ratio"))
 
 
-def pattern_scores(patterns: DataFrame) -> DataFrame:
-    """(pattern, score): mean log-likelihood difference per character, the end included.
+def url_scores(urls: DataFrame) -> DataFrame:
+    """(id, score): mean log-likelihood difference per character, the end included.
 
-    ``patterns`` has distinct patterns with the weights ``accepted`` and ``rejected``.
+    ``urls`` has distinct urls, each with an id and the weights ``accepted`` and ``rejected``.
     """
-    cut = stored(_groups(patterns), "url_groups")
+    cut = stored(_groups(urls), "url_groups")
     model = _model(cut.groupBy("gram").agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected")))
-    return cut.join(model, "gram").groupBy("pattern").agg(F.avg("ratio").alias("score"))
+    return cut.join(model, "gram").groupBy("id").agg(F.avg("ratio").alias("score"))
 
 
 def best_threshold(scored: DataFrame) -> float:
@@ -134,21 +130,24 @@ def judge_urls(pages: DataFrame, url: str = "url", rules: dict[str, str] | None
     judged = pages.withColumns({"host": url_host(u), "path": url_path(u)})
     judged = judged.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     by_rule = reduce(lambda c, r: c.when(F.col("rule") == r, F.lit(rules[r])), rules, F.when(F.lit(False), F.lit("")))
-    judged = judged.withColumn("__by_rule", by_rule).withColumn("__pattern", url_pattern(F.col("host"), F.col("path")))
+    has_parts = F.concat("host", "path") != ""
+    judged = judged.withColumn("__by_rule", by_rule).withColumn("__url", F.when(has_parts, u))
 
-    decided = (judged.where("__pattern <> ''").groupBy(F.col("__pattern").alias("pattern"))
+    decided = (judged.where("__url IS NOT NULL").groupBy(F.col("__url").alias("url"))
                .agg(F.count(F.when(F.col("__by_rule") == "allow", 1)).alias("accepted"),
                     F.count(F.when(F.col("__by_rule") == "block", 1)).alias("rejected")))
-    decided = stored(decided.withColumn("held_back", F.crc32("pattern") % 5 == 0), "url_patterns")
+    # Ids are shorter than urls, which are repeated for each of their characters.
+    decided = stored(decided.withColumn("held_back", F.crc32("url") % 5 == 0)
+                     .withColumn("id", F.monotonically_increasing_id()), "urls")
     counted = [F.when(F.col("held_back"), 0).otherwise(F.col(c)).alias(c) for c in ("accepted", "rejected")]
-    scores = stored(pattern_scores(decided.select("pattern", *counted)), "url_scores")
-    threshold = best_threshold(decided.where("held_back").join(scores, "pattern"))
+    scores = stored(decided.join(url_scores(decided.select("id", "url", *counted)), "id"), "url_scores")
+    threshold = best_threshold(scores.where("held_back"))
 
-    scores = scores.select(F.col("pattern").alias("__scored"), F.col("score"))
+    scores = scores.select(F.col("url").alias("__scored"), F.col("score"))
     kept = [c for c in judged.columns if c not in ("score", "verdict")]
-    return (judged.select(*[F.col(f"`{c}`") for c in kept]).join(scores, F.col("__pattern") == F.col("__scored"), "left")
+    return (judged.select(*[F.col(f"`{c}`") for c in kept]).join(scores, F.col("__url") == F.col("__scored"), "left")
             .withColumn("verdict", F.coalesce("__by_rule", F.when(F.col("score") < threshold, "block").otherwise("allow")))
-            .withColumn("score", F.coalesce("score", F.lit(0.0))).drop("__by_rule", "__pattern", "__scored"))
+            .withColumn("score", F.coalesce("score", F.lit(0.0))).drop("__by_rule", "__url", "__scored"))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

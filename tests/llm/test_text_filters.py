@@ -92,3 +92,18 @@ def test_url_model_learns_from_ruled_urls(spark):
     assert [verdicts[u] for u, in new] == ["allow"] * 10 + ["block"] * 10
     assert verdicts[None] == verdicts[""] == "allow"
     assert url_filter.judge_urls(pages.limit(0)).count() == 0
+
+
+def test_url_model_reads_query_fragment_and_numbers(spark):
+    rules = {"good.org/": "allow", "bad.org/": "block"}
+    rng = random.Random(0)
+    number = lambda digits: "".join(rng.choice(digits) for _ in range(8))
+    # Urls made up for this test.
+    ends = {"good": lambda: f"?to=news-{number('123')}#top", "bad": lambda: f"?to=casino-{number('789')}#win"}
+    rows = [(f"http://{side}.org/out{end()}",) for side, end in ends.items() for _ in range(150)]
+    new = [ends["good"](), ends["bad"](), "#top", "#win", "/12312312", "/78978978"]
+    pages = spark.createDataFrame(rows + [(f"http://new.com/out{end}",) for end in new], "url string")
+    verdicts = {r.url: r for r in url_filter.judge_urls(pages, rules=rules).collect()}
+    scores = [verdicts[f"http://new.com/out{end}"].score for end in new]
+    assert all(good > bad for good, bad in zip(scores[::2], scores[1::2]))
+    assert [verdicts[f"http://new.com/out{end}"].verdict for end in new[:2]] == ["allow", "block"]
