@@ -31,13 +31,15 @@ BLANKS = " \t\n\v\f\r"
 SEPARATORS = re.compile(r"(?:^|\s)(?:[|/>»›·•–—]|::)(?=\s|$)")
 SENTENCE_MARK = re.compile(r"[.,;:!?…。、，！？；：؟،।]")
 SHOUT = re.compile(r"[!?]{2,}")
-# Phrases of site furniture rather than of text.
+# Phrases of site furniture rather than of text, with the words that usually go with them.
 BOILERPLATE = re.compile(
-    r"accept (?:all )?cookies|uses? cookies|cookie (?:policy|settings)|privacy policy"
-    r"|terms (?:of (?:use|service)|and conditions)|all rights reserved|skip to (?:main )?content"
-    r"|enable javascript|sign up for|subscribe to our|log ?in to|click here|read more|share (?:this )?on"
-    r"|back to top|lorem ipsum", re.IGNORECASE)
-BOILERPLATE_MAX_WORDS = 40
+    r"\b(?:accept (?:all )?cookies|(?:(?:we|(?:this|our) (?:web)?site) )?uses? cookies(?: on (?:this|our) (?:web)?site)?"
+    r"|cookie (?:policy|settings)|privacy policy|terms (?:of (?:use|service)|and conditions)"
+    r"|(?:copyright\b.{0,60}?)?all rights reserved|skip to (?:main )?content|(?:please )?enable javascript"
+    r"|sign up for(?: (?:our|free|weekly|daily|newsletter|updates))*|subscribe to our(?: (?:free|weekly|daily|newsletter))*"
+    r"|log ?in to(?: (?:your account|comment|reply|continue))?|click here(?: to \w+)?|read more"
+    r"|share (?:this )?on(?: (?:facebook|twitter|linkedin|whatsapp|pinterest|reddit))*|back to top|lorem ipsum)\b"
+    r"|(?:©|\(c\)).{0,60}?\ball rights reserved\b", re.IGNORECASE)
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_kept_words")
 REPORT = StructType([StructField("clean_text", StringType()), *[StructField(c, LongType()) for c in COUNTS]])
@@ -62,8 +64,8 @@ def fails_navigation(line: str, words: int) -> bool:
 
 
 def fails_boilerplate(line: str, words: int) -> bool:
-    """Notices and calls to action; long lines that merely mention one are text."""
-    return words <= BOILERPLATE_MAX_WORDS and BOILERPLATE.search(line) is not None
+    """Notices and calls to action make up most words; lines that merely mention one are text."""
+    return 2 * sum(len(m.group().split()) for m in BOILERPLATE.finditer(line)) > words
 
 
 LINE_RULES = (fails_punctuation, fails_navigation, fails_boilerplate)

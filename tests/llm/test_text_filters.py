@@ -36,6 +36,15 @@ def test_lines_fall_and_documents_lose_too_much(documents):
     assert line_cleaning.clean_documents(docs.limit(0)).columns == docs.columns
 
 
+@pytest.mark.parametrize("line, fails", [
+    ("And is erer. Ereaes oftheshare onstor.", False), ("Earnings per share on average rose.", False),
+    ("We counted the catalog in total.", False), ("The court found their privacy policy unclear.", False),
+    ("All rights reserved.", True), ("© 2020 Some Company Inc. All rights reserved.", True), ("Log in to comment", True),
+    ("Privacy policy | Terms of use", True), ("Read more. " * 30, True)])
+def test_boilerplate_is_most_of_a_line(line, fails):
+    assert line_cleaning.fails_boilerplate(line, len(line.split())) == fails
+
+
 def test_figures_of_a_text():
     text, n, chars, symbols, duplicates, repeated, kept = line_cleaning.assess("a# b\n\na# b\n\u00a0 \nc")
     assert (n, chars, symbols, duplicates, repeated, kept) == (6, 8, 2, 1, 0, 6)
