@@ -6,9 +6,9 @@ outside links and the punctuation are set against the number of blocks; both
 figures are smoothed over neighbouring blocks, fused by multiplication, and
 paths that come near the page's best are content. The content region is the
 page's article or main element if that holds content, else the smallest element
-that holds all of it. All its blocks are kept, short ones and headings too,
-except for parts that name themselves as something else: menus, headers,
-footers, sidebars, notices, adverts, forms and reader comments.
+that holds all of it. All its blocks are kept, short or linked ones too, except
+for parts that name themselves as something else: menus, headers, footers,
+sidebars, notices, adverts, forms and reader comments.
 
 Pages are judged whole and one by one; a null or empty page has no text. Broken
 markup is read as browsers do in the common cases: a new paragraph ends the open
@@ -192,7 +192,6 @@ def extract_main_text(html: str | None) -> str:
     blocks = [b for b in reader.blocks if not b[0].furniture]
     if any(b[0].main for b in blocks):
         blocks = [b for b in blocks if b[0].main]
-        paths = content_paths(blocks)
     else:
         paths = content_paths(blocks)
         region = _region([e for e, _, _ in blocks if e.path in paths])
@@ -201,7 +200,9 @@ def extract_main_text(html: str | None) -> str:
             region = region.parent
         if region is not None:
             blocks = [b for b in blocks if region in _ancestors(b[0])]
-    return "\n\n".join(text for e, text, linked in blocks if e.path in paths or 2 * linked <= len(text))
+        else:
+            blocks = [b for b in blocks if 2 * b[2] <= len(b[1])]
+    return "\n\n".join(text for _, text, _ in blocks)
 
 
 @F.pandas_udf(StringType())

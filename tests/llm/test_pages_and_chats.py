@@ -52,6 +52,10 @@ TEXT = "Title\n\nLong text, with marks. And more of it, really.\n\nShort\n\nOne,
      '<div class="comments"><p>Great post, thanks. I agree, wholly.</p></div>', TEXT),
     (f'<main>{ARTICLE}<div class="cookie-notice">We use, cookies.</div><form>Name, please.</form></main>', TEXT),
     ("<p>a &amp; b&nbsp;\n c<br>d<script>if (a<b) {'</p>'}</script><style>p{}</style><!-- no --></p>", "a & b c d"),
+    ('<article><h1><a href="/1">Title</a></h1><p>Long text, with marks.</p><ul><li><a href="/2">Source</a></ul></article>',
+     "Title\n\nLong text, with marks.\n\nSource"),
+    ('<div><a href="/">Home</a></div><div><h1><a href="/1">Title</a></h1><p>Long text, with marks. And more, really.</p></div>',
+     "Title\n\nLong text, with marks. And more, really."),
     ("plain text", "plain text"), ("", ""), (None, ""), ("<p>ends within a tag <a hre", "ends within a tag")])
 def test_main_text(html, text):
     assert main_text.extract_main_text(html) == text
