@@ -4,7 +4,8 @@ A notice is rarely verbatim: line breaks, names and single words change. The
 alignment first ties the words that occur once in the passage and once in the
 template, keeps the longest run of them in the same order, and then does the same
 between neighbouring ties, where more words are unique. The share of template
-words tied is the coverage.
+words tied is the coverage. The words that tell licenses apart (name, variant,
+version) must be tied without exception and with no foreign word among them.
 
 To reach ``MIN_COVERAGE``, a passage must hold nearly all template words, so at
 least one of the few that are rarest in the document. Only passages around those
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
-from orderlens.llm.license_templates import TEMPLATES
+from orderlens.llm.license_templates import IDENTIFYING, NEUTRAL, TEMPLATES
 
 MIN_COVERAGE = 0.85
 WORD = re.compile(r"\w+(?:[.-]\w+)*")
@@ -31,7 +32,43 @@ MATCH = StructType([StructField("license", StringType()), StructField("coverage"
 
 
 def words_of(text: str | None) -> list[str]:
-    return WORD.findall((text or "").lower())
+    """Words in small letters; a version's closing .0 is left out, as 3 and 3.0 are the same."""
+    words = WORD.findall((text or "").lower())
+    return [w[:-2] if w.endswith(".0") and w[:-2].isdigit() else w for w in words] if text and ".0" in text else words
+
+
+def phrase_places(template: list[str], phrase: list[str]) -> list[int] | None:
+    """Where the phrase's words stand in the template, with none but neutral words between them."""
+    for start, word in enumerate(template):
+        if word != phrase[0]:
+            continue
+        places = [start]
+        for i in range(start + 1, len(template)):
+            if len(places) == len(phrase):
+                break
+            if template[i] == phrase[len(places)]:
+                places.append(i)
+            elif template[i] not in NEUTRAL:
+                break
+        if len(places) == len(phrase):
+            return places
+    return None
+
+
+def identifying_places(name: str, template: list[str]) -> list[list[int]]:
+    for phrases in IDENTIFYING.get(name, ()):
+        places = [phrase_places(template, words_of(p)) for p in phrases]
+        if all(places):
+            return places
+    return []
+
+
+def is_identified(text: list[str], ties: list[tuple[int, int]], identifying: list[list[int]]) -> bool:
+    """Whether all identifying words are tied, with none but neutral words between those of a phrase."""
+    tied = {m: t for t, m in ties}
+    return all(all(m in tied for m in places)
+               and all(NEUTRAL.issuperset(text[tied[a] + 1:tied[b]]) for a, b in zip(places, places[1:]))
+               for places in identifying)
 
 
 def _in_order(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -80,8 +117,11 @@ def align(text: list[str], template: list[str], t0: int = 0, m0: int = 0) -> lis
 
 
 def best_passage(text: list[str], counts: Counter, places: dict[str, list[int]], template: list[str],
-                 min_coverage: float = MIN_COVERAGE) -> tuple[float, int, int] | None:
-    """(coverage, first, last word) of the passage closest to the template, the first of equals."""
+                 identifying: list[list[int]], min_coverage: float = MIN_COVERAGE) -> tuple[float, int, int] | None:
+    """(coverage, first, last word) of the passage closest to the template, the first of equals.
+
+    Passages in which the template's ``identifying`` words aren't all tied don't count.
+    """
     needed = -(-len(template) * min_coverage // 1)
     own = Counter(template)
     if sum(min(n, counts[w]) for w, n in own.items()) < needed:
@@ -96,7 +136,7 @@ def best_passage(text: list[str], counts: Counter, places: dict[str, list[int]],
     for at in sorted(starts):
         low = max(0, at - reach)
         ties = align(text[low:at + reach], template, low)
-        if ties and (best is None or len(ties) / len(template) > best[0]):
+        if ties and (best is None or len(ties) / len(template) > best[0]) and is_identified(text, ties, identifying):
             best = (len(ties) / len(template), ties[0][0], ties[-1][0])
             if len(ties) == len(template):
                 break
@@ -104,6 +144,7 @@ def best_passage(text: list[str], counts: Counter, places: dict[str, list[int]],
 
 
 TEMPLATE_WORDS = [(name, words_of(t)) for name, texts in TEMPLATES.items() for t in texts]
+TEMPLATE_WORDS = [(name, t, identifying_places(name, t)) for name, t in TEMPLATE_WORDS]
 
 
 def find_licenses(text: str | None) -> list[tuple[str, float, int, int]]:
@@ -114,14 +155,14 @@ def find_licenses(text: str | None) -> list[tuple[str, float, int, int]]:
     """
     words = words_of(text)
     counts = Counter(words)
-    wanted = {w for _, t in TEMPLATE_WORDS for w in t}
+    wanted = {w for _, t, _ in TEMPLATE_WORDS for w in t}
     places: dict[str, list[int]] = {}
     if len(wanted & counts.keys()) >= 4:
         for i, w in enumerate(words):
             if w in wanted:
                 places.setdefault(w, []).append(i)
-    found = [(name, *hit) for name, template in TEMPLATE_WORDS if places
-             if (hit := best_passage(words, counts, places, template))]
+    found = [(name, *hit) for name, template, identifying in TEMPLATE_WORDS if places
+             if (hit := best_passage(words, counts, places, template, identifying))]
     kept: list[tuple[str, float, int, int]] = []
     for hit in sorted(found, key=lambda h: (-h[1], h[2] - h[3], h[0])):
         if all(hit[0] != k[0] and (hit[3] < k[2] or k[3] < hit[2]) for k in kept):

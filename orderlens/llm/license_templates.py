@@ -52,3 +52,16 @@ TEMPLATES = {
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ],
 }
+
+# The words that tell a license from its kin: name, variant and version. Of each license's
+# choices, the first whose phrases all stand in a template holds for it.
+IDENTIFYING = {
+    "MIT": [["mit license"]],
+    "Apache-2.0": [["apache license 2.0"]],
+    "GPL-3.0": [["gnu general public license 3"], ["gnu general public license", "version 3"]],
+    "CC-BY-4.0": [["cc by 4.0"], ["creative commons attribution 4.0"]],
+    "CC-BY-SA-4.0": [["cc by-sa 4.0"], ["creative commons attribution-sharealike 4.0"]],
+    "CC-BY-NC-4.0": [["cc by-nc 4.0"], ["creative commons attribution-noncommercial 4.0"]],
+}
+# Words that may stand within such a phrase without naming another license.
+NEUTRAL = frozenset("license version v software public international the".split())

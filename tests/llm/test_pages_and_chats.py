@@ -78,6 +78,19 @@ def test_license_alignment_survives_edits():
     assert license_scan.find_licenses(None) == license_scan.find_licenses("") == []
 
 
+@pytest.mark.parametrize("notice, names", [
+    ("This work is licensed under the GNU General Public License, version 2.", []),
+    ("This work is licensed under the GNU Lesser General Public License, version 3.", []),
+    ("This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.", []),
+    ("This work is licensed under a Creative Commons Attribution NoDerivatives 4.0 International License.", []),
+    (TEMPLATES["GPL-3.0"][1].replace("version 3", "version 2"), []),
+    ("This work is licensed under the GNU General Public License, version 3.0.", ["GPL-3.0"]),
+    ("This book is licensed under the GNU General Public License, version 3.", ["GPL-3.0"]),
+    ("Licensed under the Apache Software License, Version 2.0.", ["Apache-2.0"])])
+def test_identifying_words_decide_the_license(notice, names):
+    assert [h[0] for h in license_scan.find_licenses(f"Intro here. {notice} The end.")] == names
+
+
 def test_every_template_finds_itself():
     for name, texts in TEMPLATES.items():
         for text in texts:
