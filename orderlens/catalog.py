@@ -16,6 +16,7 @@ from orderlens.plans import payments as pa
 from orderlens.plans import products as pr
 from orderlens.plans import quality as q
 from orderlens.plans import recommendations as rc
+from orderlens.plans import refresh as rf
 from orderlens.plans import reviews_geo as rg
 from orderlens.plans import sellers as se
 from orderlens.plans import marts as m
@@ -33,6 +34,7 @@ JOBS = {
     "complaint_terms": op.complaint_terms,
     "basket_value_by_state_pair": op.basket_value_by_state_pair,
     "dashboard_cube": op.dashboard_cube,
+    "nightly_refresh": rf.nightly_refresh,
     "repurchase_after_delivery": op.repurchase_after_delivery,
     "table_row_counts": v.table_row_counts,
     "key_uniqueness": v.key_uniqueness,
@@ -130,6 +132,7 @@ REFERENCE_SQL = {
     "review_response_time": op.REVIEW_RESPONSE_TIME_SQL,
     "basket_value_by_state_pair": op.BASKET_VALUE_BY_STATE_PAIR_SQL,
     "dashboard_cube": op.DASHBOARD_CUBE_SQL,
+    "nightly_refresh": rf.NIGHTLY_REFRESH_SQL,
     "repurchase_after_delivery": op.REPURCHASE_AFTER_DELIVERY_SQL,
     "table_row_counts": v.TABLE_ROW_COUNTS_SQL,
     "key_uniqueness": v.KEY_UNIQUENESS_SQL,

@@ -16,6 +16,7 @@ from orderlens.operators.lifecycle import with_parsed_dates
 from orderlens.operators.ranking import exact_quantiles, running_position
 from orderlens.model import DATE_COLUMNS
 from orderlens.plans.marts import ORDER_MART_SQL_CTE, build_order_mart, person_of_record
+from orderlens.session import stored
 from orderlens.sources import Tables
 
 MONEY38 = "decimal(38,2)"
@@ -86,13 +87,16 @@ def repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     po = person_orders(Tables(spark, data_dir))
     ranked = running_position(po, ["customer_unique_id"], ["purchase_ts", "order_id"],
                               carry=["purchase_ts"])
-    gaps = (ranked.where(F.col("_pos") >= 1)
-                  .select((F.col("_pos") + 1).cast("int").alias("order_seq"),
-                          (seconds_between("purchase_ts", "prev_purchase_ts") / 86400.0)
-                          .alias("days")))
-    stats = gaps.groupBy("order_seq").agg(F.count(F.lit(1)).alias("order_cnt"),
-                                          F.avg("days").alias("avg_days"))
-    medians = exact_quantiles(gaps, "days", [0.5], ["median_days"], by=["order_seq"])
+    # Both the mean and the median are read from one stored count per gap.
+    gaps = stored(ranked.where(F.col("_pos") >= 1)
+                        .groupBy((F.col("_pos") + 1).cast("int").alias("order_seq"),
+                                 seconds_between("purchase_ts", "prev_purchase_ts").alias("seconds"))
+                        .agg(F.count(F.lit(1)).alias("n"))
+                        .withColumn("days", F.col("seconds") / 86400.0), "repurchase_gaps")
+    stats = gaps.groupBy("order_seq").agg(
+        F.sum("n").alias("order_cnt"),
+        (F.sum(F.col("seconds") * F.col("n")) / F.sum("n") / 86400.0).alias("avg_days"))
+    medians = exact_quantiles(gaps, "days", [0.5], ["median_days"], by=["order_seq"], weight="n")
     return (stats.join(medians.select("order_seq", "median_days"), "order_seq", "left")
                  .orderBy("order_seq"))
 
@@ -223,12 +227,13 @@ def rfm_measures(t: Tables) -> DataFrame:
     mart = build_order_mart(t)
     completed = mart.where(F.col("is_completed") & F.col("purchase_ts").isNotNull()
                            & F.col("customer_unique_id").isNotNull())
-    people = completed.groupBy("customer_unique_id").agg(
+    # Stored, since the cut points and the scores both start from these rows.
+    people = stored(completed.groupBy("customer_unique_id").agg(
         F.max("purchase_ts").alias("_last"),
         F.count(F.lit(1)).alias("frequency"),
-        F.sum(F.coalesce("payment_value", F.lit(0))).cast(MONEY38).alias("monetary"))
+        F.sum(F.coalesce("payment_value", F.lit(0))).cast(MONEY38).alias("monetary")), "rfm_people")
     # One row, so broadcasting it is safe at any scale.
-    as_of = completed.agg(F.to_date(F.max("purchase_ts")).alias("_as_of"))
+    as_of = people.agg(F.to_date(F.max("_last")).alias("_as_of"))
     return (people.join(F.broadcast(as_of), F.lit(True), "inner")
                   .select("customer_unique_id",
                           F.datediff("_as_of", F.to_date("_last")).cast("int")

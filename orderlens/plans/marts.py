@@ -17,8 +17,8 @@ from orderlens.functions import month_start, parse_ts, seconds_between, trimmed
 from orderlens.model import DATE_COLUMNS
 from orderlens.operators.lifecycle import is_before, with_parsed_dates
 from orderlens.plans.sqlparts import ORDERS_TS, secs, ts
-from orderlens.session import run_dir
 from orderlens.sources import Tables
+from orderlens.sources.published import new_version, publish, published_root, write_and_publish
 
 SEVERE_GAP_SECONDS = 7 * 86400
 
@@ -221,18 +221,15 @@ def assert_unique_orders(orders: DataFrame) -> None:
                          "the order mart was not written")
 
 
-def write_order_mart(mart: DataFrame, target: str, sources: tuple[str, ...] = ()) -> None:
-    """Replace the stored mart at ``target`` whole, partitioned by purchase month.
+def write_order_mart(mart: DataFrame, target: str) -> None:
+    """Write the mart into a new folder ``target``, partitioned by purchase month.
 
     Rows are range-partitioned by (month, order_id) first, so each task
     writes one or two month folders and a busy month is split across tasks.
     """
-    if any(target.rstrip("/") == s.rstrip("/") for s in sources):
-        raise ValueError("the order mart may not overwrite one of its own inputs")
     (mart.withColumn("purchase_month", month_start("purchase_ts"))
          .repartitionByRange("purchase_month", "order_id")
-         .write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy("purchase_month").parquet(target))
+         .write.partitionBy("purchase_month").parquet(target))
 
 
 def read_order_mart(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -240,14 +237,24 @@ def read_order_mart(spark: SparkSession, path: str, schema: StructType) -> DataF
     return spark.read.schema(schema).parquet(path).select(*MART_COLUMNS)
 
 
-def order_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the order mart, check its key, store it and return the stored table."""
-    t = Tables(spark, data_dir)
+def store_order_mart(t: Tables, root: str) -> tuple[str, DataFrame]:
+    """Check the key, then write a new version of the mart; returns its folder and its rows.
+
+    Readers don't see it before it is published.
+    """
     assert_unique_orders(t.orders)
-    target = f"{run_dir(spark, 'order_mart')}/order_mart"
     mart = build_order_mart(t)
-    write_order_mart(mart, target, sources=(data_dir,))
-    return read_order_mart(spark, target, mart.schema)
+    path = new_version(root, "order_mart")
+    write_order_mart(mart, path)
+    return path, read_order_mart(t.spark, path, mart.schema)
+
+
+def order_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the order mart and replace the published one by it; returns the stored rows."""
+    root = published_root(spark)
+    path, mart = store_order_mart(Tables(spark, data_dir), root)
+    publish(spark, root, {"order_mart": path})
+    return mart
 
 
 ORDER_MART_SQL_CTE = f"""{FLAGS_SQL_CTE},
@@ -290,12 +297,9 @@ def build_customer_mart(mart: DataFrame) -> DataFrame:
 
 
 def customer_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store one row per person: orders, completed orders, first and
+    """One row per person, published for readers: orders, completed orders, first and
     last purchase and total paid."""
-    target = f"{run_dir(spark, 'customer_mart')}/customer_mart"
-    build_customer_mart(build_order_mart(Tables(spark, data_dir))).write.mode(
-        "overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return write_and_publish(build_customer_mart(build_order_mart(Tables(spark, data_dir))), "customer_mart")
 
 
 CUSTOMER_MART_SQL = f"""

@@ -16,6 +16,7 @@ from orderlens.plans.marts import FLAGS_SQL_CTE, with_quality_flags
 from orderlens.plans.products import CATEGORY_SQL_CTE, product_categories
 from orderlens.session import stored
 from orderlens.sources import Tables
+from orderlens.sources.published import write_and_publish
 
 
 def fulfilment_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,23 +199,35 @@ WHERE trim(order_status, ' ') = 'delivered' GROUP BY 1, 2
 """
 
 
-def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_dashboard_cube(t: Tables) -> DataFrame:
     """Orders, buyers, lines and revenue by month, buyer state and category, with all subtotals.
 
-    Stored as the one table a dashboard reads. A NULL dimension is summed over.
+    A NULL dimension is summed over. Lines are reduced to one row per order and
+    category, of which one stands for the order where categories are summed
+    over. So orders are counted by adding up, and only buyers need a distinct count.
     """
-    t = Tables(spark, data_dir)
     orders = with_quality_flags(t.orders).where(F.col("is_completed") & F.col("purchase_ts").isNotNull())
     orders = (orders.join(t.buyers.select("customer_id", "customer_unique_id", "customer_state"), "customer_id", "left")
               .select("order_id", "customer_unique_id", month_start("purchase_ts").alias("month"),
                       F.coalesce("customer_state", F.lit("unknown")).alias("state")))
-    lines = (t.lines.dropDuplicates().join(product_categories(t), "product_id", "left")
-             .groupBy("order_id", F.coalesce("category", F.lit("unknown")).alias("category"))
-             .agg(F.count("*").alias("lines"), F.sum("price").alias("price")))
-    cube = (lines.join(orders, "order_id").cube("month", "state", "category")
-            .agg(F.count_distinct("order_id").alias("order_cnt"), F.count_distinct("customer_unique_id").alias("buyer_cnt"),
-                 F.sum("lines").alias("line_cnt"), F.sum("price").cast("decimal(28,2)").alias("revenue")))
-    return stored(cube.where("order_cnt > 0"), "dashboard_cube")
+    per_category = (t.lines.dropDuplicates().join(product_categories(t), "product_id", "left")
+                    .groupBy("order_id", F.coalesce("category", F.lit("unknown")).alias("category"))
+                    .agg(F.count("*").alias("lines"), F.sum("price").alias("price")))
+    # An order has at most as many rows here as there are categories.
+    per_order = per_category.groupBy("order_id").agg(F.collect_list(F.struct("category", "lines", "price")).alias("parts"))
+    rows = (per_order.join(orders, "order_id")
+            .select("month", "state", "customer_unique_id", F.posexplode("parts").alias("i", "part"))
+            .select("month", "state", "customer_unique_id", "part.*", (F.col("i") == 0).cast("int").alias("stands")))
+    order_cnt = F.when(F.grouping("category") == 1, F.sum("stands")).otherwise(F.count("*"))
+    cube = rows.cube("month", "state", "category").agg(
+        order_cnt.alias("order_cnt"), F.count_distinct("customer_unique_id").alias("buyer_cnt"),
+        F.sum("lines").alias("line_cnt"), F.sum("price").cast("decimal(28,2)").alias("revenue"))
+    return cube.where("order_cnt > 0")
+
+
+def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one table a dashboard reads, published for it; see ``build_dashboard_cube``."""
+    return write_and_publish(build_dashboard_cube(Tables(spark, data_dir)), "dashboard_cube")
 
 
 DASHBOARD_CUBE_SQL = f"""

@@ -81,9 +81,14 @@ def write_validation_report(figures: DataFrame, target: str, run_id: str) -> Non
             .write.mode("append").parquet(target))
 
 
+def report_path(spark: SparkSession) -> str:
+    """The table to which every run of the checks adds its figures."""
+    return f"{shared_dir(spark)}/orderlens/tables/validation_report"
+
+
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the raw-data checks in one job, store them, return this run's figures."""
-    target = f"{shared_dir(spark)}/orderlens/tables/validation_report"
+    target = report_path(spark)
     run_id = uuid.uuid4().hex
     write_validation_report(validation_figures(Tables(spark, data_dir)), target, run_id)
     return (spark.read.parquet(target).where(F.col("run_id") == run_id)
