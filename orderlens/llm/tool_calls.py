@@ -15,6 +15,7 @@ conversation: a conversation of any length is spread over the cluster.
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -22,16 +23,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 LINE = StructType([StructField("json", StringType()), StructField("problems", ArrayType(StringType()))])
-TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict,
-         "null": type(None)}
+TYPES = {"string": str, "number": (int, float), "boolean": bool, "array": list, "object": dict, "null": type(None)}
+CHECKED = frozenset("type enum const anyOf required properties additionalProperties items minimum maximum minLength maxLength".split())
+# Keywords that describe and don't demand.
+REMARKS = frozenset("title description default examples format $schema $id $comment".split())
+LONE_SURROGATE = re.compile("[\ud800-\udfff]")
+
+
+def has_type(value, kind: str) -> bool:
+    """Whether a value is of a JSON schema type; 1.0 is an integer, and true isn't a number."""
+    if isinstance(value, bool):
+        return kind == "boolean"
+    if kind == "integer":
+        return isinstance(value, int) or isinstance(value, float) and value.is_integer()
+    return kind in TYPES and isinstance(value, TYPES[kind])
 
 
 def schema_problems(value, schema: dict, at: str = "arguments") -> list[str]:
-    """What a value breaks of a JSON schema: type, enum, required, properties, items, minimum, maximum."""
-    kind = schema.get("type")
-    if kind and (not isinstance(value, TYPES[kind]) or isinstance(value, bool) and kind in ("integer", "number")):
-        return [f"{at} is not of type {kind}"]
-    problems = [f"{at} is not one of the allowed values"] if "enum" in schema and value not in schema["enum"] else []
+    """What a value breaks of a JSON schema, and which keywords can't be judged here."""
+    problems = [f"{at}: schema keyword {k} is not supported" for k in sorted(schema.keys() - CHECKED - REMARKS)]
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(has_type(value, kind) for kind in kinds):
+        return problems + [f"{at} is not of type {' or '.join(kinds)}"]
+    # Compared as JSON, where true and 1 differ.
+    allowed = schema.get("enum", []) + ([schema["const"]] if "const" in schema else [])
+    if allowed and canonical_json(value) not in map(canonical_json, allowed):
+        problems.append(f"{at} is not one of the allowed values")
+    if "anyOf" in schema and all(schema_problems(value, option, at) for option in schema["anyOf"]):
+        problems.append(f"{at} fits none of the alternatives")
     if isinstance(value, dict):
         known = schema.get("properties", {})
         problems += [f"{at}.{name} is missing" for name in schema.get("required", ()) if name not in value]
@@ -42,13 +62,25 @@ def schema_problems(value, schema: dict, at: str = "arguments") -> list[str]:
                 problems.append(f"{at}.{name} is unknown")
     elif isinstance(value, list) and "items" in schema:
         problems += [p for i, v in enumerate(value) for p in schema_problems(v, schema["items"], f"{at}[{i}]")]
-    elif isinstance(value, (int, float)) and not schema.get("minimum", value) <= value <= schema.get("maximum", value):
+    elif isinstance(value, str) and not schema.get("minLength", 0) <= len(value) <= schema.get("maxLength", len(value)):
+        problems.append(f"{at} is too short or too long")
+    elif has_type(value, "number") and not schema.get("minimum", value) <= value <= schema.get("maximum", value):
         problems.append(f"{at} is out of range")
     return problems
 
 
 def canonical_json(value) -> str:
-    return json.dumps(value, ensure_ascii=False, sort_keys=True, separators=(",", ":"))
+    """JSON with sorted keys and without blanks; half of a surrogate pair, which no text can hold, stays an escape."""
+    text = json.dumps(value, ensure_ascii=False, sort_keys=True, separators=(",", ":"), allow_nan=False)
+    return LONE_SURROGATE.sub(lambda m: f"\\u{ord(m.group()):04x}", text)
+
+
+def parse_json(text: str):
+    """The value of a JSON text. NaN and infinities aren't JSON, though Python reads them."""
+    def refuse(name: str):
+        raise ValueError(f"{name} is not JSON")
+
+    return json.loads(text, parse_constant=refuse)
 
 
 def format_message(role: str | None, text: str | None, calls: str | None, answers: str | None,
@@ -56,7 +88,7 @@ def format_message(role: str | None, text: str | None, calls: str | None, answer
     """One message as canonical JSON, and what is wrong with its calls.
 
     ``calls`` is a JSON array of {id, name, arguments}. Arguments that are valid
-    JSON are made canonical too; others stay as they are.
+    JSON are made canonical too; others stay as they are and are a problem.
     """
     message, problems = {"role": role, "content": text}, []
     if answers is not None:
@@ -64,11 +96,13 @@ def format_message(role: str | None, text: str | None, calls: str | None, answer
     for call in json.loads(calls) if calls else ():
         name, arguments = call.get("name"), call.get("arguments")
         try:
-            value = json.loads(arguments or "{}")
+            value = parse_json(arguments or "{}")
             arguments = canonical_json(value)
             problems += (schema_problems(value, schemas[name]) if name in schemas else [f"tool {name} is unknown"])
         except ValueError:
             problems.append("arguments are not JSON")
+        except RecursionError:
+            problems.append("arguments are nested too deeply")
         message.setdefault("tool_calls", []).append(
             {"id": call.get("id"), "type": "function", "function": {"name": name, "arguments": arguments}})
     return canonical_json(message), problems

@@ -3,6 +3,8 @@
 import base64
 import hashlib
 import json
+import random
+import re
 
 import pytest
 
@@ -61,6 +63,43 @@ def test_main_text(html, text):
     assert main_text.extract_main_text(html) == text
 
 
+PROSE = "<p>Long text, with marks. And more of it, really.</p>"
+SAID = "Long text, with marks. And more of it, really."
+
+
+@pytest.mark.parametrize("html, text", [
+    ("<p>b</p><![ endif]-->", "b"), (f"<article>{PROSE}<![foo[x]]><![CDATA[y]]></article>", SAID),
+    (f'<article>{PROSE}<h2 id="related-work">Related work</h2><h2 id="social-effects">Effects</h2></article>', f"{SAID}\n\nRelated work\n\nEffects"),
+    (f'<article>{PROSE}<section id="search-methods"><p>How we searched.</p></section><p class="notice">Note this.</p></article>',
+     f"{SAID}\n\nHow we searched.\n\nNote this."),
+    (f'<article>{PROSE}<div class="related-posts"><p>More, to read. Yes, more.</p></div><div id="ad-1">Buy, now.</div></article>', SAID),
+    (f'<article>{PROSE}</article><article class="sponsored ad"><p>Buy this, buy that. Now, please, today.</p></article>', SAID),
+    (f'<div>{PROSE * 3}</div><article><a href="/">See all</a></article>', "\n\n".join([SAID] * 3)),
+    ("<article><p>No marks here</p></article>", "No marks here")])
+def test_articles_stay_whole_and_furniture_goes(html, text):
+    assert main_text.extract_main_text(html) == text
+
+
+def test_any_markup_gives_a_text():
+    rng = random.Random(1)
+    pieces = ["<![ endif]-->", "<![foo[", "<![CDATA[a]]>", "<!", "<!DOCTYPE x [", "]>", "<p>", "</p>", "<div class='ad'>", "</div>", "<", "&#x110000;",
+              "&#xD800;", "&foo", "<a href=x", "'", '"', ">", "text, yes. ", "<script>", "</script", "<!--", "-->", "<?php", "?>", "</", "<svg/>", "\0",
+              "<li>", "<table>", "<td>", "</table>", "<article>", "</article>", "<title>", "<plaintext>"]
+    for _ in range(5000):
+        main_text.extract_main_text("".join(rng.choices(pieces, k=rng.randint(1, 12)))).encode("utf-8")
+
+
+@pytest.mark.parametrize("html", ["<div>" * 20_000 + "x", "<ul><li>" * 20_000 + "x", "<p><table><td>" + "<div>" * 20_000 + "x"])
+def test_deeply_nested_pages_are_read(html):
+    assert main_text.extract_main_text(html) == "x"
+
+
+def test_tag_paths_find_the_article_without_its_name(spark, data_root):
+    pages = [r.html for r in spark.read.parquet(f"{data_root}/sf0.1/pages.parquet").collect() if r.html]
+    texts = [main_text.extract_main_text(html) for html in pages]
+    assert texts == [main_text.extract_main_text(re.sub("(</?)article", r"\1div", html)) for html in pages]
+
+
 def test_main_text_of_every_page_is_its_article(spark, sf001):
     rows = main_text.page_texts(spark, sf001).collect()
     assert len(rows) == spark.read.parquet(f"{sf001}/pages.parquet").count()
@@ -105,6 +144,25 @@ LOG = [(1, 0, "user", "hi", None, None), (1, 1, "tool", "early", None, "c1"),
 SCHEMAS = {"add": {"type": "object", "required": ["a", "b"], "properties": {"a": {"type": "integer"}, "b": {"type": "integer"}}}}
 
 
+@pytest.mark.parametrize("arguments, schema, problems", [
+    ('{"a": null}', {"properties": {"a": {"type": ["string", "null"]}}}, []),
+    ('{"a": 1}', {"properties": {"a": {"type": ["string", "null"]}}}, ["arguments.a is not of type string or null"]),
+    ('{"a": 1.0}', {"properties": {"a": {"type": "integer"}}}, []),
+    ('{"a": true}', {"properties": {"a": {"enum": [1]}}}, ["arguments.a is not one of the allowed values"]),
+    ('{"a": "x"}', {"properties": {"a": {"const": "y"}}}, ["arguments.a is not one of the allowed values"]),
+    ('{"a": "x"}', {"properties": {"a": {"anyOf": [{"type": "null"}, {"minLength": 2}]}}}, ["arguments.a fits none of the alternatives"]),
+    ('{"a": "x"}', {"properties": {"a": {"pattern": "y"}}}, ["arguments.a: schema keyword pattern is not supported"]),
+    ('{"a": NaN}', {}, ["arguments are not JSON"]), ('{"a": "\\ud800"}', {}, []),
+    ("[" * 200_000 + "]" * 200_000, {}, ["arguments are nested too deeply"])])
+def test_bad_arguments_are_problems_and_stop_nothing(arguments, schema, problems):
+    calls = json.dumps([{"id": "c1", "name": "add", "arguments": arguments}])
+    line, found = tool_calls.format_message("assistant", None, calls, None, {"add": schema})
+    assert found == problems
+    line.encode("utf-8")
+    same = json.loads(line)["tool_calls"][0]["function"]["arguments"]
+    assert same == arguments if problems and "arguments are" in problems[0] else json.loads(same) == json.loads(arguments)
+
+
 def test_results_follow_their_calls(spark):
     messages = spark.createDataFrame(LOG, "conv_id long, turn long, role string, text string, "
                                           "tool_calls array<struct<id:string,name:string,arguments:string>>, tool_call_id string")
