@@ -19,6 +19,7 @@ from orderlens.plans import recommendations as rc
 from orderlens.plans import refresh as rf
 from orderlens.plans import reviews_geo as rg
 from orderlens.plans import sellers as se
+from orderlens.plans import status_log as sl
 from orderlens.plans import marts as m
 from orderlens.plans import models as ml
 from orderlens.plans import validation as v
@@ -35,6 +36,8 @@ JOBS = {
     "basket_value_by_state_pair": op.basket_value_by_state_pair,
     "dashboard_cube": op.dashboard_cube,
     "nightly_refresh": rf.nightly_refresh,
+    "status_transitions": sl.status_transitions,
+    "status_log_mismatches": sl.status_log_mismatches,
     "repurchase_after_delivery": op.repurchase_after_delivery,
     "table_row_counts": v.table_row_counts,
     "key_uniqueness": v.key_uniqueness,
@@ -133,6 +136,8 @@ REFERENCE_SQL = {
     "basket_value_by_state_pair": op.BASKET_VALUE_BY_STATE_PAIR_SQL,
     "dashboard_cube": op.DASHBOARD_CUBE_SQL,
     "nightly_refresh": rf.NIGHTLY_REFRESH_SQL,
+    "status_transitions": sl.STATUS_TRANSITIONS_SQL,
+    "status_log_mismatches": sl.STATUS_LOG_MISMATCHES_SQL,
     "repurchase_after_delivery": op.REPURCHASE_AFTER_DELIVERY_SQL,
     "table_row_counts": v.TABLE_ROW_COUNTS_SQL,
     "key_uniqueness": v.KEY_UNIQUENESS_SQL,

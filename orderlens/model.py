@@ -28,6 +28,7 @@ PRODUCTS = "products"
 SELLERS = "sellers"
 CATEGORIES = "category_names"
 GEOLOCATION = "geolocation"
+STATUS_LOG = "order_status_log"
 
 SCHEMAS: dict[str, T.StructType] = {
     ORDERS: _schema(
@@ -61,11 +62,15 @@ SCHEMAS: dict[str, T.StructType] = {
     GEOLOCATION: _schema(
         ("geolocation_zip_code_prefix", S), ("geolocation_lat", D), ("geolocation_lng", D),
         ("geolocation_city", S), ("geolocation_state", S)),
+    STATUS_LOG: _schema(
+        ("change_id", T.LongType()), ("order_id", S), ("order_status", S),
+        ("promised_date", S), ("changed_at", S)),
 }
 
 # The five tables every order analysis starts from, in load order.
 CORE_TABLES = (ORDERS, BUYERS, LINES, PAYMENTS, REVIEWS)
-ALL_TABLES = tuple(SCHEMAS)
+# The nine exported tables; the status log comes from another system.
+ALL_TABLES = tuple(t for t in SCHEMAS if t != STATUS_LOG)
 
 # Logical key of each table. Nothing enforces them; the checks do.
 KEYS: dict[str, tuple[str, ...]] = {
@@ -78,6 +83,7 @@ KEYS: dict[str, tuple[str, ...]] = {
     SELLERS: ("seller_id",),
     CATEGORIES: ("product_category_name",),
     GEOLOCATION: ("geolocation_zip_code_prefix",),
+    STATUS_LOG: ("change_id",),
 }
 
 # Parent -> child relationships: (parent table, key column, child table).

@@ -74,3 +74,7 @@ class Tables:
     @property
     def geolocation(self) -> DataFrame:
         return self.get(model.GEOLOCATION)
+
+    @property
+    def status_log(self) -> DataFrame:
+        return self.get(model.STATUS_LOG)

@@ -14,7 +14,7 @@ from orderlens import model
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in model.ALL_TABLES:
+    for name in (*model.ALL_TABLES, model.STATUS_LOG):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
     return con
 

@@ -15,7 +15,7 @@ from orderlens.streaming import reviews
 def tables_with(spark, source, **changed):
     """A folder with the tables of ``source``, some of them replaced."""
     folder = run_dir(spark, "test_tables")
-    for name in model.ALL_TABLES:
+    for name in model.SCHEMAS:
         table = changed.get(name, lambda df: df)(spark.read.parquet(f"{source}/{name}.parquet"))
         table.write.parquet(f"{folder}/{name}.parquet")
     return folder

@@ -29,7 +29,7 @@ def _third(*cols):
 def _duckdb_over_folders(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB views over tables that Spark wrote as folders of part files."""
     con = duckdb.connect()
-    for name in model.ALL_TABLES:
+    for name in model.SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM "
                     f"read_parquet('{table_path(data_dir, name)}/*.parquet')")
     return con
@@ -38,7 +38,7 @@ def _duckdb_over_folders(data_dir: str) -> duckdb.DuckDBPyConnection:
 @pytest.fixture(scope="module")
 def skewed_dir(spark, sf0001, tmp_path_factory):
     out = str(tmp_path_factory.mktemp("skewed"))
-    tables = {name: read_table(spark, sf0001, name) for name in model.ALL_TABLES}
+    tables = {name: read_table(spark, sf0001, name) for name in model.SCHEMAS}
     hot_order = tables[model.ORDERS].agg(F.min("order_id")).first()[0]
     tables[model.BUYERS] = tables[model.BUYERS].withColumn(
         "customer_unique_id",
