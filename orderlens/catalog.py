@@ -10,6 +10,7 @@ from __future__ import annotations
 from orderlens.plans import customers as c
 from orderlens.plans import approx as ap
 from orderlens.plans import fulfilment as fu
+from orderlens.plans import kpi_breaks as kb
 from orderlens.plans import integrity as i
 from orderlens.plans import operations as op
 from orderlens.plans import payments as pa
@@ -18,6 +19,7 @@ from orderlens.plans import quality as q
 from orderlens.plans import recommendations as rc
 from orderlens.plans import refresh as rf
 from orderlens.plans import reviews_geo as rg
+from orderlens.plans import seller_choice as sc
 from orderlens.plans import sellers as se
 from orderlens.plans import status_log as sl
 from orderlens.plans import marts as m
@@ -36,6 +38,9 @@ JOBS = {
     "basket_value_by_state_pair": op.basket_value_by_state_pair,
     "dashboard_cube": op.dashboard_cube,
     "nightly_refresh": rf.nightly_refresh,
+    "seller_record_at_purchase": sc.seller_record_at_purchase,
+    "nearest_sellers": sc.nearest_sellers,
+    "kpi_breaks": kb.kpi_breaks,
     "status_transitions": sl.status_transitions,
     "status_log_mismatches": sl.status_log_mismatches,
     "repurchase_after_delivery": op.repurchase_after_delivery,
@@ -136,6 +141,8 @@ REFERENCE_SQL = {
     "basket_value_by_state_pair": op.BASKET_VALUE_BY_STATE_PAIR_SQL,
     "dashboard_cube": op.DASHBOARD_CUBE_SQL,
     "nightly_refresh": rf.NIGHTLY_REFRESH_SQL,
+    "seller_record_at_purchase": sc.SELLER_RECORD_AT_PURCHASE_SQL,
+    "nearest_sellers": sc.NEAREST_SELLERS_SQL,
     "status_transitions": sl.STATUS_TRANSITIONS_SQL,
     "status_log_mismatches": sl.STATUS_LOG_MISMATCHES_SQL,
     "repurchase_after_delivery": op.REPURCHASE_AFTER_DELIVERY_SQL,

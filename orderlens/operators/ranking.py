@@ -132,3 +132,30 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     return (ranked.where(any_hit)
                   .groupBy(*by)
                   .agg(F.max("_group_total").alias("_n"), *picks))
+
+
+def running_totals(df: DataFrame, by: Sequence[str], order: str, weights: Sequence[str],
+                   partitions: int | None = None) -> DataFrame:
+    """Per group and value of ``order``, the totals of all strictly earlier rows.
+
+    Returns one row per (``by``, ``order``) with ``before_<w>`` for each of
+    ``weights`` (0 where nothing came before; NULL weights count as 0). Rows of
+    the same moment don't see each other. Like ``running_position`` this spreads
+    a group over as many tasks as its rows need.
+    """
+    by = list(by)
+    sums = df.groupBy(*by, order).agg(*[F.coalesce(F.sum(w), F.lit(0)).cast("long").alias(w) for w in weights])
+    ranged = stored(sums.repartitionByRange(_partition_count(df, partitions), *by, order)
+                        .withColumn("_pid", F.spark_partition_id()), "running_totals")
+
+    def earlier(w: str, window) -> Column:
+        return F.coalesce(F.sum(w).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    local = Window.partitionBy("_pid", *by).orderBy(order)
+    across = Window.partitionBy(*by).orderBy("_pid")
+    offsets = ranged.groupBy("_pid", *by).agg(*[F.sum(w).alias(w) for w in weights])
+    offsets = offsets.select("_pid", *by, *[earlier(w, across).alias(f"_offset_{w}") for w in weights])
+    rows = ranged.select("_pid", *by, order, *[earlier(w, local).alias(f"_local_{w}") for w in weights])
+    joined = rows.alias("_l").join(offsets.alias("_s"), _null_safe_on("_l", "_s", ["_pid", *by]))
+    return joined.select(*[F.col(f"_l.{c}").alias(c) for c in (*by, order)],
+                         *[(F.col(f"_local_{w}") + F.col(f"_offset_{w}")).alias(f"before_{w}") for w in weights])

@@ -199,13 +199,9 @@ WHERE trim(order_status, ' ') = 'delivered' GROUP BY 1, 2
 """
 
 
-def build_dashboard_cube(t: Tables) -> DataFrame:
-    """Orders, buyers, lines and revenue by month, buyer state and category, with all subtotals.
-
-    A NULL dimension is summed over. Lines are reduced to one row per order and
-    category, of which one stands for the order where categories are summed
-    over. So orders are counted by adding up, and only buyers need a distinct count.
-    """
+def completed_sales(t: Tables) -> DataFrame:
+    """One row per completed order with lines and category: month, state, customer_unique_id,
+    category, lines, price and ``stands``, which is 1 on one row of each order."""
     orders = with_quality_flags(t.orders).where(F.col("is_completed") & F.col("purchase_ts").isNotNull())
     orders = (orders.join(t.buyers.select("customer_id", "customer_unique_id", "customer_state"), "customer_id", "left")
               .select("order_id", "customer_unique_id", month_start("purchase_ts").alias("month"),
@@ -215,11 +211,20 @@ def build_dashboard_cube(t: Tables) -> DataFrame:
                     .agg(F.count("*").alias("lines"), F.sum("price").alias("price")))
     # An order has at most as many rows here as there are categories.
     per_order = per_category.groupBy("order_id").agg(F.collect_list(F.struct("category", "lines", "price")).alias("parts"))
-    rows = (per_order.join(orders, "order_id")
+    return (per_order.join(orders, "order_id")
             .select("month", "state", "customer_unique_id", F.posexplode("parts").alias("i", "part"))
             .select("month", "state", "customer_unique_id", "part.*", (F.col("i") == 0).cast("int").alias("stands")))
+
+
+def build_dashboard_cube(t: Tables) -> DataFrame:
+    """Orders, buyers, lines and revenue by month, buyer state and category, with all subtotals.
+
+    A NULL dimension is summed over. One row of each order stands for it where
+    categories are summed over, so orders are counted by adding up, and only
+    buyers need a distinct count.
+    """
     order_cnt = F.when(F.grouping("category") == 1, F.sum("stands")).otherwise(F.count("*"))
-    cube = rows.cube("month", "state", "category").agg(
+    cube = completed_sales(t).cube("month", "state", "category").agg(
         order_cnt.alias("order_cnt"), F.count_distinct("customer_unique_id").alias("buyer_cnt"),
         F.sum("lines").alias("line_cnt"), F.sum("price").cast("decimal(28,2)").alias("revenue"))
     return cube.where("order_cnt > 0")

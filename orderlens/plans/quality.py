@@ -21,40 +21,34 @@ from orderlens.sources import Tables
 REPORT_COLUMNS = ("check", "subject", "value")
 
 
-def _long(df: DataFrame, check: str, subjects: dict[str, str]) -> DataFrame:
-    """Unpivot a one-row aggregate into (check, subject, value) rows."""
-    rows = [F.struct(F.lit(check).alias("check"), F.lit(subject).alias("subject"),
-                     F.col(col).cast("long").alias("value"))
-            for subject, col in subjects.items()]
+def _long(df: DataFrame, figures: dict[str, dict[str, str]]) -> DataFrame:
+    """Unpivot a one-row aggregate into (check, subject, value) rows in one step.
+
+    ``figures`` has a dict of subjects and columns for each check.
+    """
+    rows = [F.struct(F.lit(check).alias("check"), F.lit(subject).alias("subject"), F.col(col).cast("long").alias("value"))
+            for check, subjects in figures.items() for subject, col in subjects.items()]
     return df.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
 def validation_figures(t: Tables) -> DataFrame:
-    """All raw-data figures as (check, subject, value); one scan per table.
+    """All raw-data figures as (check, subject, value); one scan and one aggregate per table.
 
-    shop_orders gives its row count, key duplicates, missing values and
-    stage reversals from one aggregate; every other table one aggregate of
-    rows and keys; orphans one co-grouped aggregate per relationship.
+    shop_orders also gives its missing values and stage reversals; orphans take
+    one co-grouped aggregate per relationship.
     """
-    orders = with_parsed_dates(t.orders, model.DATE_COLUMNS)
-    order_row = orders.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        distinct_key_count(model.KEYS[model.ORDERS]).alias("_keys"),
-        *missing_counts({f"_m_{k}": v for k, v in MISSING_COLUMNS.items()}),
-        *[F.count_if(is_before(a, b)).alias(f"_r_{n}") for n, (a, b) in STAGE_PAIRS.items()],
-    ).withColumn("_dups", F.col("_rows") - F.col("_keys"))
-    parts = [
-        _long(order_row, "row_count", {model.ORDERS: "_rows"}),
-        _long(order_row, "duplicate_keys", {KEY_LABELS[model.ORDERS]: "_dups"}),
-        _long(order_row, "missing", {src: f"_m_{k}" for k, src in MISSING_COLUMNS.items()}),
-        _long(order_row, "reversal", {n: f"_r_{n}" for n in STAGE_PAIRS}),
-    ]
-    for name in model.CORE_TABLES[1:]:
-        row = t.get(name).agg(F.count(F.lit(1)).alias("_rows"),
-                              distinct_key_count(model.KEYS[name]).alias("_keys"))
-        row = row.withColumn("_dups", F.col("_rows") - F.col("_keys"))
-        parts.append(_long(row, "row_count", {name: "_rows"}))
-        parts.append(_long(row, "duplicate_keys", {KEY_LABELS[name]: "_dups"}))
+    parts = []
+    for name in model.CORE_TABLES:
+        table = t.get(name)
+        aggregates = [F.count(F.lit(1)).alias("_rows"), distinct_key_count(model.KEYS[name]).alias("_keys")]
+        figures = {"row_count": {name: "_rows"}, "duplicate_keys": {KEY_LABELS[name]: "_dups"}}
+        if name == model.ORDERS:
+            table = with_parsed_dates(table, model.DATE_COLUMNS)
+            aggregates += missing_counts({f"_m_{k}": v for k, v in MISSING_COLUMNS.items()})
+            aggregates += [F.count_if(is_before(a, b)).alias(f"_r_{n}") for n, (a, b) in STAGE_PAIRS.items()]
+            figures["missing"] = {src: f"_m_{k}" for k, src in MISSING_COLUMNS.items()}
+            figures["reversal"] = {n: f"_r_{n}" for n in STAGE_PAIRS}
+        parts.append(_long(table.agg(*aggregates).withColumn("_dups", F.col("_rows") - F.col("_keys")), figures))
     for p, k, c in model.RELATIONSHIPS:
         label = relationship_label(p, k, c)
         parts.append(orphan_counts(t.get(p), k, t.get(c), k, label).select(

@@ -56,11 +56,16 @@ def test_scorecard_money_keeps_its_type(spark, sf0001):
 
 def test_replayed_review_batches_change_nothing(spark, sf0001):
     table = spark.read.parquet(f"{sf0001}/{model.REVIEWS}.parquet")
-    once, twice = run_dir(spark, "test_reviews"), run_dir(spark, "test_reviews")
-    reviews.append_review_versions(table, once)
-    for batch in (table.where("review_score < 3"), table, table.where("review_score >= 3")):
-        reviews.append_review_versions(batch, twice)
-    first, second = (sorted(map(str, reviews.read_review_versions(spark, t).collect())) for t in (once, twice))
+    once, often = run_dir(spark, "test_reviews"), run_dir(spark, "test_reviews")
+    reviews.append_arrivals(table, once, 0)
+    reviews.merge_arrivals(spark, once)
+    reviews.append_arrivals(table.where("review_score < 3"), often, 0)
+    reviews.merge_arrivals(spark, often)
+    for epoch, batch in ((1, table), (1, table), (2, table.where("review_score >= 3"))):
+        reviews.append_arrivals(batch, often, epoch)
+    reviews.merge_arrivals(spark, often)
+    reviews.merge_arrivals(spark, often)
+    first, second = (sorted(map(str, reviews.read_reviews(spark, t).collect())) for t in (once, often))
     assert first == second and len(first) == table.select("review_id", "order_id").distinct().count()
 
 
