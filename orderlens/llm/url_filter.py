@@ -8,10 +8,16 @@ smoothing down to single characters). A url without a rule is judged by the
 difference of both log-likelihoods per character, against a threshold that
 separates best the decided urls held back from the counts.
 
-The models read the whole url, with its numbers, query and fragment; only equal
-urls are counted together. Counting, smoothing and scoring are joins and
-aggregates over distinct urls and their character groups, so the models grow
-with the data and nothing but the threshold reaches the driver.
+The rules decided the urls to learn from, so what rules name would only give the
+rules back: the models don't see the end of a host and the start of a path, as
+far as any rule reaches. They read all the rest, with its numbers, query and
+fragment. Urls are held back by whole sites, and unless the models tell sites
+apart that they haven't seen, they have learned nothing and block nothing.
+Callers can add urls of their own that they accept or reject.
+
+Counting, smoothing and scoring are joins and aggregates over distinct urls and
+their character groups, so the models grow with the data and nothing but the
+threshold reaches the driver.
 """
 
 from __future__ import annotations
@@ -30,6 +36,8 @@ ALPHABET = 128
 START, END = "\u0002", "\u0003"
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BINS = 100
+# Two samples of sites differ more than this, times a factor for their sizes, by a chance of one percent.
+CHANCE = 1.63
 
 
 def url_host(url: Column) -> Column:
@@ -56,6 +64,26 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.coalesce(*[F.when(fits(r), F.lit(r)) for r in longest_first], F.lit(None).cast("string"))
 
 
+def unruled_text(url: Column, rules: dict[str, str]) -> tuple[Column, Column]:
+    """The site and the whole text of a url without what rules can name.
+
+    As many labels go from the end of every host, and as many folders from the
+    start of every path, as the longest rules have. A site that is empty then is
+    given by the text. A url without ``://`` stays whole.
+    """
+    hosts, paths = zip(*[rule.partition("/")[::2] for rule in rules]) if rules else ((), ())
+    labels = max((host.count(".") + 1 for host in hosts), default=0)
+    folders = max((len([f for f in path.split("/") if f]) for path in paths), default=0)
+    scheme = F.regexp_extract(url, r"(?s)^(.*?://)", 1)
+    site, rest = url_host(url), F.regexp_extract(url, r"(?s)^.*?://[^/?#]*(.*)$", 1)
+    if labels:
+        site = F.regexp_replace(site, rf"(?:(?:^|\.)[^.]*){{1,{labels}}}$", "")
+    if folders:
+        rest = F.regexp_replace(rest, rf"^(?:/[^/?#]*){{1,{folders}}}", "")
+    text = F.when(scheme == "", url).otherwise(F.concat(scheme, site, rest))
+    return F.when(site == "", text).otherwise(site), text
+
+
 def _groups(urls: DataFrame) -> DataFrame:
     """One row per character of a url, with the ``ORDER`` characters that end in it, in place of ``url``."""
     padded = F.concat(F.lit(START * (ORDER - 1)), F.col("url"), F.lit(END))
@@ -101,12 +129,13 @@ def url_scores(urls: DataFrame) -> DataFrame:
     return cut.join(model, "gram").groupBy("id").agg(F.avg("ratio").alias("score"))
 
 
-def best_threshold(scored: DataFrame) -> float:
+def best_threshold(scored: DataFrame) -> float | None:
     """The score that tells accepted from rejected urls best, giving both sides equal weight.
 
-    ``scored`` has score, accepted and rejected. Scores are counted in bins of a
+    ``scored`` has site, score, accepted and rejected. Scores are counted in bins of a
     hundredth, and the threshold lies halfway in the gap below the bin found.
-    Without urls of both kinds it is 0.
+    None if chance alone could tell so many sites apart as well, or without urls
+    of both kinds.
     """
     binned = (scored.groupBy(F.floor(F.col("score") * BINS).alias("bin"))
               .agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected")))
@@ -116,28 +145,37 @@ def best_threshold(scored: DataFrame) -> float:
             - F.coalesce(F.sum("accepted").over(below), F.lit(0)) / F.nullif(F.sum("accepted").over(everything), F.lit(0)))
     middle = (F.col("bin") + F.coalesce(F.lag("bin").over(Window.orderBy("bin")) + 1, F.col("bin"))) / (2 * BINS)
     best = binned.select("bin", middle.alias("middle"), gain.alias("gain")).where("gain IS NOT NULL").orderBy(F.desc("gain"), F.abs("bin")).first()
-    return best["middle"] if best else 0.0
+    if not best:
+        return None
+    per_site = scored.groupBy("site").agg(F.max("accepted").alias("accepted"), F.max("rejected").alias("rejected"))
+    good, bad = per_site.agg(F.count_if(F.col("accepted") > 0), F.count_if(F.col("rejected") > 0)).first()
+    return best["middle"] if best["gain"] > CHANCE * ((good + bad) / (good * bad)) ** 0.5 else None
 
 
-def judge_urls(pages: DataFrame, url: str = "url", rules: dict[str, str] | None = None) -> DataFrame:
+def judge_urls(pages: DataFrame, url: str = "url", rules: dict[str, str] | None = None,
+               examples: DataFrame | None = None) -> DataFrame:
     """``pages`` with host, path, rule, score and verdict (allow or block).
 
-    These replace columns of the same names. A url without host and path says
-    nothing against its page: it has score 0 and is allowed, as null urls are.
+    These replace columns of the same names. ``examples`` has urls (url string,
+    accepted boolean) to learn from beside those that the rules decide. A null or
+    empty url says nothing against its page: it has score 0 and is allowed.
     """
     rules = RULES if rules is None else rules
     u = F.col(f"`{url}`")
     judged = pages.withColumns({"host": url_host(u), "path": url_path(u)})
     judged = judged.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     by_rule = reduce(lambda c, r: c.when(F.col("rule") == r, F.lit(rules[r])), rules, F.when(F.lit(False), F.lit("")))
-    has_parts = F.concat("host", "path") != ""
-    judged = judged.withColumn("__by_rule", by_rule).withColumn("__url", F.when(has_parts, u))
-
-    decided = (judged.where("__url IS NOT NULL").groupBy(F.col("__url").alias("url"))
-               .agg(F.count(F.when(F.col("__by_rule") == "allow", 1)).alias("accepted"),
-                    F.count(F.when(F.col("__by_rule") == "block", 1)).alias("rejected")))
+    site, text = unruled_text(u, rules)
+    judged = judged.withColumns({"__by_rule": by_rule, "__site": site, "__text": F.when(u != "", text)})
+
+    known = judged.select(F.col("__site").alias("site"), F.col("__text").alias("url"), F.col("__by_rule").alias("verdict"))
+    if examples is not None:
+        site, text = unruled_text(F.col("url"), rules)
+        known = known.unionByName(examples.select(site.alias("site"), text.alias("url"), F.when(F.col("accepted"), "allow").otherwise("block").alias("verdict")))
+    decided = known.where("url IS NOT NULL").groupBy("site", "url").agg(
+        F.count_if(F.col("verdict") == "allow").alias("accepted"), F.count_if(F.col("verdict") == "block").alias("rejected"))
     # Ids are shorter than urls, which are repeated for each of their characters.
-    decided = stored(decided.withColumn("held_back", F.crc32("url") % 5 == 0)
+    decided = stored(decided.withColumn("held_back", F.crc32("site") % 5 == 0)
                      .withColumn("id", F.monotonically_increasing_id()), "urls")
     counted = [F.when(F.col("held_back"), 0).otherwise(F.col(c)).alias(c) for c in ("accepted", "rejected")]
     scores = stored(decided.join(url_scores(decided.select("id", "url", *counted)), "id"), "url_scores")
@@ -145,9 +183,10 @@ def judge_urls(pages: DataFrame, url: str = "url", rules: dict[str, str] | None
 
     scores = scores.select(F.col("url").alias("__scored"), F.col("score"))
     kept = [c for c in judged.columns if c not in ("score", "verdict")]
-    return (judged.select(*[F.col(f"`{c}`") for c in kept]).join(scores, F.col("__url") == F.col("__scored"), "left")
-            .withColumn("verdict", F.coalesce("__by_rule", F.when(F.col("score") < threshold, "block").otherwise("allow")))
-            .withColumn("score", F.coalesce("score", F.lit(0.0))).drop("__by_rule", "__url", "__scored"))
+    blocked = F.lit(False) if threshold is None else F.col("score") < threshold
+    return (judged.select(*[F.col(f"`{c}`") for c in kept]).join(scores, F.col("__text") == F.col("__scored"), "left")
+            .withColumn("verdict", F.coalesce("__by_rule", F.when(blocked, "block").otherwise("allow")))
+            .withColumn("score", F.coalesce("score", F.lit(0.0))).drop("__by_rule", "__site", "__text", "__scored"))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,3 +116,31 @@ def test_url_model_reads_query_fragment_and_numbers(spark):
     scores = [verdicts[f"http://new.com/out{end}"].score for end in new]
     assert all(good > bad for good, bad in zip(scores[::2], scores[1::2]))
     assert [verdicts[f"http://new.com/out{end}"].verdict for end in new[:2]] == ["allow", "block"]
+
+
+def test_url_verdicts_do_not_follow_from_the_domain(spark, data_root):
+    """Each given site has one domain, and rules judge domains: the models must not give the rules back."""
+    rows = url_filter.url_verdicts(spark, f"{data_root}/sf0.1").where("rule IS NULL").select("host", "verdict").collect()
+    blocked = {}
+    for r in rows:
+        blocked.setdefault(r.host.rpartition(".")[2], []).append(r.verdict == "block")
+    shares = [sum(b) / len(b) for b in blocked.values()]
+    assert len(shares) > 1 and max(shares) - min(shares) < 0.5
+
+
+def test_models_do_not_see_what_rules_name(spark):
+    urls = ["https://a.b.example.net/en/x/y?q=1#z", "http://org/fr/", "http://c.org", "no scheme/en/"]
+    site, text = url_filter.unruled_text(F.col("url"), url_filter.RULES)
+    got = spark.createDataFrame([(u,) for u in urls], "url string").select(site, text).collect()
+    assert [tuple(r) for r in got] == [("a.b", "https://a.b/x/y?q=1#z"), ("http:///", "http:///"), ("http://", "http://"), ("no scheme/en/",) * 2]
+
+
+def test_urls_without_scheme_are_judged_by_examples(spark):
+    rng = random.Random(2)
+    word = lambda letters: "".join(rng.choice(letters) for _ in range(12))
+    # Urls made up for this test.
+    examples = [(word("abcdef"), True) for _ in range(150)] + [(word("uvwxyz"), False) for _ in range(150)]
+    pages = spark.createDataFrame([(word("abcdef"),), (word("uvwxyz"),), ("",)], "url string")
+    judged = url_filter.judge_urls(pages, examples=spark.createDataFrame(examples, "url string, accepted boolean"))
+    verdicts = {r.url: r.verdict for r in judged.collect()}
+    assert [verdicts[r.url] for r in pages.collect()] == ["allow", "block", "allow"]
