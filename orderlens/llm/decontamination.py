@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.broadcasts import broadcast_if_small
+from orderlens.llm.broadcasts import MAX_BROADCAST_ROWS, broadcast_if_small
 from orderlens.llm.keys import document_key
 from orderlens.session import stored
 
@@ -93,7 +93,9 @@ def benchmark_spans(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     laid = (places.alias("p").join(rare.alias("r"), F.col("p.shingle") == F.col("r.shingle"))
             .where((offset + F.col("r.last") >= 0) & (offset + F.col("r.first") + F.col("r.window") <= F.col("p.n_words")))
             .select("doc", "item", offset.alias("offset")).distinct())
-    expected = (laid.join(broadcast_if_small(items, 20_000), "item")
+    # Items are as long as their texts, so their shingles are counted, not their rows.
+    n_shingles = items.agg(F.sum(F.size("shingles"))).first()[0] or 0
+    expected = (laid.join(F.broadcast(items) if n_shingles <= MAX_BROADCAST_ROWS else items, "item")
                 .select("doc", "item", "item_id", "offset", "window", "width", F.posexplode("shingles").alias("i", "shingle"))
                 .withColumn("at", F.col("offset") + F.col("i")))
     matched = expected.join(places.select("doc", "at", "shingle").distinct(), ["doc", "at", "shingle"])
@@ -120,8 +122,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without any benchmark passage, in the columns of ``docs``."""
-    hit = stored(contamination(docs, benchmark).select("doc"), "contaminated_documents")
-    return docs.join(broadcast_if_small(hit), document_key() == F.col("doc"), "left_anti")
+    hit = stored(contamination(docs, benchmark).select(F.col("doc").alias("__contaminated")), "contaminated_documents")
+    return docs.join(broadcast_if_small(hit), document_key() == F.col("__contaminated"), "left_anti")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,8 @@ SYMBOLS = "#*$%&|<>"
 BLANKS = " \t\n\v\f\r"
 # Marks that separate the entries of a menu or breadcrumb trail.
 SEPARATORS = re.compile(r"(?:^|\s)(?:[|/>»›·•–—]|::)(?=\s|$)")
+# Symbols that mark up a heading, an entry or stressed words, or begin a line of code.
+MARKUP = re.compile(r"^\s*(?:#{1,6}|[*|>])\s|^\s*#(?:include|define|if\w*|endif|else|pragma|!)|\*{1,3}(?=\w)|(?<=[\w.:,;!?)])\*{1,3}")
 SENTENCE_MARK = re.compile(r"[.,;:!?…。、，！？；：؟،।]")
 SHOUT = re.compile(r"[!?]{2,}")
 # Phrases of site furniture rather than of text, with the words that usually go with them.
@@ -49,7 +51,10 @@ def fails_punctuation(line: str, words: int) -> bool:
     """Symbols, shouting or capitals in place of prose, or many words without a sentence mark."""
     symbols = sum(line.count(c) for c in SYMBOLS)
     if symbols * 3 >= words and symbols >= 3:
-        return True
+        unmarked = MARKUP.sub("", line)
+        symbols = sum(unmarked.count(c) for c in SYMBOLS)
+        if symbols * 3 >= words and symbols >= 3:
+            return True
     if len(SHOUT.findall(line)) * 4 >= words and words >= 3:
         return True
     if words < 8:

@@ -79,7 +79,7 @@ def _settle(items: Column, seed: int) -> Column:
         a = state["carried"]
         to_a = F.least(a["full"] - a["part"], b["part"])
         to_b = F.least(b["full"] - b["part"], a["part"])
-        chance = F.pmod(F.xxhash64(a["doc_id"], b["doc_id"], F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
+        chance = F.pmod(F.xxhash64(a["doc_id"], a["twin"], b["doc_id"], b["twin"], F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
         moved = F.when(chance * (to_a + to_b) < to_b, to_a).otherwise(-to_b)
         new_a, new_b = a.withField("part", a["part"] + moved), b.withField("part", b["part"] - moved)
         b_settled = (new_b["part"] == 0) | (new_b["part"] == new_b["full"])
@@ -114,16 +114,19 @@ def _is_taken(item: Column) -> Column:
 def round_copies(rows: DataFrame, seed: int = 0, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """``rows`` with ``copies``, how often each document is taken.
 
-    ``rows`` has doc_id, source, size, source_size, source_rows and target. A
+    ``rows`` has doc_id, source, size, source_size, source_rows and target, and may
+    have ``twin``, which numbers equal rows so that they meet in different blocks. A
     document without words weighs nothing and is taken its whole number of times.
     """
+    if "twin" not in rows.columns:
+        rows = rows.withColumn("twin", F.lit(1))
     rate = F.coalesce(F.col("target") / F.nullif(F.col("source_size"), F.lit(0)), F.lit(0.0))
     full = F.col("size") * PARTS
-    item = F.struct((-F.col("size")).alias("order"), "doc_id", "size", "source_size", "target",
+    item = F.struct((-F.col("size")).alias("order"), "doc_id", "twin", "size", "source_size", "target",
                     F.floor(rate).alias("whole"), full.alias("full"),
                     F.round((rate - F.floor(rate)) * full).cast("long").alias("part"))
     blocks = F.ceil(F.col("source_rows") / block_rows)
-    level = rows.select("source", F.pmod(F.xxhash64("doc_id", F.lit(seed)), blocks).alias("block"), item.alias("item"))
+    level = rows.select("source", F.pmod(F.xxhash64("doc_id", "twin", F.lit(seed)), blocks).alias("block"), item.alias("item"))
     most = rows.agg(F.max("source_rows")).first()[0] or 0
     settled, n_blocks = [], -(-most // block_rows)
     while True:
@@ -159,7 +162,10 @@ def mix_sources(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", sou
                    "mixing_sizes")
     targets = broadcast_if_small(stored(source_targets(sizes), "mixing_targets"))
     own = targets.withColumnRenamed("source", "__source")
-    rows = sizes.join(own, F.col("source").eqNullSafe(F.col("__source"))).drop("__source")
+    # Equal rows are counted where they are, then numbered.
+    rows = (sizes.groupBy("doc_id", "source", "size").agg(F.count("*").alias("twins"))
+            .withColumn("twin", F.explode(F.sequence(F.lit(1), F.col("twins")))).drop("twins")
+            .join(own, F.col("source").eqNullSafe(F.col("__source"))).drop("__source"))
     return (round_copies(rows, seed).withColumnRenamed("doc_id", "doc")
             .select("doc.doc_id", "source", "size", "source_size", "target", "copies", "doc"))
 

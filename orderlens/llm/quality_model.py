@@ -161,7 +161,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS)
     known = labels.where(F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id"))).select("doc_id", "quality")
     share = fit_rows / max(fit_rows, known.count())
     known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
-    sample = (docs.join(broadcast_if_small(known), "doc_id").select("doc_id", "quality", figures("text").alias("figures"))
+    sample = (docs.select("doc_id", "text").join(broadcast_if_small(known), "doc_id").select("doc_id", "quality", figures("text").alias("figures"))
               .toPandas().sort_values(["doc_id", "quality"]))
     rows = np.array(sample["figures"].tolist(), dtype=float).reshape(-1, len(FIGURES))
     return fit_additive_model(rows, sample["quality"].to_numpy(dtype=float))

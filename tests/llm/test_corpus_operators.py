@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from orderlens.llm import components, decontamination, mixing, near_duplicates
+from orderlens.session import stored
 
 
 def brute_groups(values, max_bits):
@@ -163,6 +164,26 @@ def test_rounding_keeps_expected_copies(spark):
     assert all(0.15 < m < 0.7 for m in mean.values())
 
 
+def test_equal_rows_are_spread_and_meet_the_target(documents):
+    docs = documents((1, "some five words of text", "a")).selectExpr("*", "explode(sequence(1, 20000)) AS n").drop("n")
+    rows = mixing.mix_sources(docs.unionByName(documents((2, "one more", "b")))).where("source = 'a'").collect()
+    assert len(rows) == 20_000
+    assert sum(r.copies * r.size for r in rows) == pytest.approx(rows[0].target, abs=5)
+
+
+def test_stages_accept_columns_of_any_name(spark, sf0001, tmp_path):
+    names = ("doc", "quality", "hashes", "text_hash", "line_report", "copies", "item", "target", "twin", "score", "node")
+    for table in ("documents", "labels", "benchmark"):
+        df = spark.read.parquet(f"{sf0001}/{table}.parquet")
+        extra = {n: F.lit(n) for n in names} if table == "documents" else {}
+        df.withColumns(extra).write.parquet(f"{tmp_path}/{table}.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    for name, stage in corpus_pipeline.STAGES:
+        docs = stored(stage(spark, docs, str(tmp_path)), name)
+        assert docs.columns[-len(names):] == list(names)
+        assert docs.count() > 0 and docs.where(" AND ".join(f"{n} = '{n}'" for n in names)).count() == docs.count()
+
+
 def test_pipeline_runs_on_odd_rows(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     mixed = corpus_pipeline.run(spark, odd)

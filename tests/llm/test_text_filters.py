@@ -45,6 +45,13 @@ def test_boilerplate_is_most_of_a_line(line, fails):
     assert line_cleaning.fails_boilerplate(line, len(line.split())) == fails
 
 
+@pytest.mark.parametrize("line, fails", [
+    ("### My heading here", False), ("**Note:** read this first.", False), ("#include <stdio.h>", False), ("> a *quoted* **line**", False),
+    ("### $$$ ||| here", True), ("#$% *** && <<>> | |", True), ("** ** ** **", True)])
+def test_markup_is_not_taken_for_symbols(line, fails):
+    assert line_cleaning.fails_punctuation(line, len(line.split())) == fails
+
+
 def test_figures_of_a_text():
     text, n, chars, symbols, duplicates, repeated, kept = line_cleaning.assess("a# b\n\na# b\n\u00a0 \nc")
     assert (n, chars, symbols, duplicates, repeated, kept) == (6, 8, 2, 1, 0, 6)
