@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -116,57 +117,65 @@ def align(text: list[str], template: list[str], t0: int = 0, m0: int = 0) -> lis
     return ties + ends
 
 
-def best_passage(text: list[str], counts: Counter, places: dict[str, list[int]], template: list[str],
-                 identifying: list[list[int]], min_coverage: float = MIN_COVERAGE) -> tuple[float, int, int] | None:
-    """(coverage, first, last word) of the passage closest to the template, the first of equals.
+def passages(text: list[str], counts: Counter, places: dict[str, list[int]], template: list[str],
+             identifying: list[list[int]], min_coverage: float = MIN_COVERAGE) -> Iterator[tuple[int, int, int]]:
+    """(tied words, first, last word) of all passages close to the template, none overlapping another.
 
+    Of overlapping passages the one with most words tied counts, the first of equals.
     Passages in which the template's ``identifying`` words aren't all tied don't count.
     """
     needed = -(-len(template) * min_coverage // 1)
     own = Counter(template)
     if sum(min(n, counts[w]) for w, n in own.items()) < needed:
-        return None
+        return
     spare, starts = len(template) - needed, set()
     for w in sorted(own, key=lambda w: (counts[w], w)):
         starts.update(places.get(w, ()))
         spare -= own[w]
         if spare < 0:
             break
-    best, reach = None, len(template)
+    best, free, reach = None, 0, len(template)
     for at in sorted(starts):
-        low = max(0, at - reach)
+        if best and at > best[2]:
+            yield best
+            best, free = None, best[2] + 1
+        if at < free or best and best[0] == len(template):
+            continue
+        low = max(free, at - reach)
         ties = align(text[low:at + reach], template, low)
-        if ties and (best is None or len(ties) / len(template) > best[0]) and is_identified(text, ties, identifying):
-            best = (len(ties) / len(template), ties[0][0], ties[-1][0])
-            if len(ties) == len(template):
-                break
-    return best if best and best[0] >= min_coverage else None
+        if len(ties) >= needed and (best is None or len(ties) > best[0]) and is_identified(text, ties, identifying):
+            best = (len(ties), ties[0][0], ties[-1][0])
+    if best:
+        yield best
 
 
 TEMPLATE_WORDS = [(name, words_of(t)) for name, texts in TEMPLATES.items() for t in texts]
 TEMPLATE_WORDS = [(name, t, identifying_places(name, t)) for name, t in TEMPLATE_WORDS]
+TEMPLATE_VOCABULARY = {w for _, t, _ in TEMPLATE_WORDS for w in t}
 
 
 def find_licenses(text: str | None) -> list[tuple[str, float, int, int]]:
-    """The best passage per license, by place in the text; none for null and empty texts.
+    """All notices by place in the text, with their coverage; none for null and empty texts.
 
-    Where notices of two licenses overlap, only the better covered one counts,
-    then the longer, then the first by name.
+    Where notices overlap, only the one with most words tied counts, so a license
+    that adds a clause to another isn't taken for that; then the better covered
+    one, then the first by name.
     """
     words = words_of(text)
     counts = Counter(words)
-    wanted = {w for _, t, _ in TEMPLATE_WORDS for w in t}
     places: dict[str, list[int]] = {}
-    if len(wanted & counts.keys()) >= 4:
+    if len(TEMPLATE_VOCABULARY & counts.keys()) >= 4:
         for i, w in enumerate(words):
-            if w in wanted:
+            if w in TEMPLATE_VOCABULARY:
                 places.setdefault(w, []).append(i)
-    found = [(name, *hit) for name, template, identifying in TEMPLATE_WORDS if places
-             if (hit := best_passage(words, counts, places, template, identifying))]
+    found = [(tied, tied / len(template), name, first, last) for name, template, identifying in TEMPLATE_WORDS if places
+             for tied, first, last in passages(words, counts, places, template, identifying)]
+    covered = bytearray(len(words))
     kept: list[tuple[str, float, int, int]] = []
-    for hit in sorted(found, key=lambda h: (-h[1], h[2] - h[3], h[0])):
-        if all(hit[0] != k[0] and (hit[3] < k[2] or k[3] < hit[2]) for k in kept):
-            kept.append(hit)
+    for _, coverage, name, first, last in sorted(found, key=lambda h: (-h[0], -h[1], h[2], h[3])):
+        if not any(covered[first:last + 1]):
+            covered[first:last + 1] = b"\1" * (last + 1 - first)
+            kept.append((name, coverage, first, last))
     return sorted(kept, key=lambda h: h[2])
 
 
@@ -176,6 +185,6 @@ def licenses(texts: pd.Series) -> pd.Series:
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per document and license found; documents without one have a null license."""
+    """One row per document and notice found; documents without one have a null license."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     return docs.select("doc_id", F.explode_outer(licenses("text")).alias("found")).select("doc_id", "found.*")

@@ -20,12 +20,66 @@ TEMPLATES = {
         OF ANY KIND, either express or implied. See the License for the specific language governing permissions and
         limitations under the License.""",
     ],
+    "JSON": [
+        """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+        associated documentation files (the "Software"), to deal in the Software without restriction, including
+        without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+        copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the
+        following conditions: The above copyright notice and this permission notice shall be included in all copies
+        or substantial portions of the Software. The Software shall be used for Good, not Evil.""",
+    ],
+    "GPL-2.0": [
+        "This work is licensed under the GNU General Public License, version 2.",
+        """This program is free software; you can redistribute it and/or modify it under the terms of the GNU General
+        Public License as published by the Free Software Foundation; either version 2 of the License, or (at your
+        option) any later version.""",
+    ],
+    "LGPL-2.1": [
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+        """This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser
+        General Public License as published by the Free Software Foundation; either version 2.1 of the License, or
+        (at your option) any later version.""",
+    ],
+    "LGPL-3.0": [
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        """This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser
+        General Public License as published by the Free Software Foundation, either version 3 of the License, or
+        (at your option) any later version.""",
+    ],
+    "AGPL-3.0": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        """This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero
+        General Public License as published by the Free Software Foundation, either version 3 of the License, or
+        (at your option) any later version.""",
+    ],
+    "MPL-2.0": [
+        """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
+        was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
+    ],
     "GPL-3.0": [
         "This work is licensed under the GNU General Public License, version 3.",
         """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
         Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
         option) any later version.""",
     ],
+    "BSD-2-Clause": [
+        """Redistribution and use in source and binary forms, with or without modification, are permitted provided
+        that the following conditions are met: 1. Redistributions of source code must retain the above copyright
+        notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must
+        reproduce the above copyright notice, this list of conditions and the following disclaimer in the
+        documentation and/or other materials provided with the distribution.""",
+    ],
+    "BSD-4-Clause": [
+        """Redistribution and use in source and binary forms, with or without modification, are permitted provided
+        that the following conditions are met: 1. Redistributions of source code must retain the above copyright
+        notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must
+        reproduce the above copyright notice, this list of conditions and the following disclaimer in the
+        documentation and/or other materials provided with the distribution. 3. All advertising materials
+        mentioning features or use of this software must display the following acknowledgement: This product includes
+        software developed by the organization. 4. Neither the name of the copyright holder nor the names of its
+        contributors may be used to endorse or promote products derived from this software without specific prior
+        written permission.""",
+    ],
     "BSD-3-Clause": [
         """Redistribution and use in source and binary forms, with or without modification, are permitted provided
         that the following conditions are met: 1. Redistributions of source code must retain the above copyright
@@ -39,6 +93,12 @@ TEMPLATES = {
         """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
         hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
     ],
+    "CC0-1.0": [
+        "Licensed under CC0 1.0.",
+        "This work is licensed under a Creative Commons CC0 1.0 Universal License.",
+        """To the extent possible under law, the author has waived all copyright and related or neighboring rights to
+        this work.""",
+    ],
     "CC-BY-4.0": [
         "Licensed under CC BY 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
@@ -58,7 +118,16 @@ TEMPLATES = {
 IDENTIFYING = {
     "MIT": [["mit license"]],
     "Apache-2.0": [["apache license 2.0"]],
+    "JSON": [["good not evil"]],
+    "GPL-2.0": [["gnu general public license 2"], ["gnu general public license", "version 2"]],
     "GPL-3.0": [["gnu general public license 3"], ["gnu general public license", "version 3"]],
+    "LGPL-2.1": [["gnu lesser general public license 2.1"], ["gnu lesser general public license", "version 2.1"]],
+    "LGPL-3.0": [["gnu lesser general public license 3"], ["gnu lesser general public license", "version 3"]],
+    "AGPL-3.0": [["gnu affero general public license 3"], ["gnu affero general public license", "version 3"]],
+    "MPL-2.0": [["mozilla public license 2.0"]],
+    "BSD-4-Clause": [["all advertising materials"]],
+    "BSD-3-Clause": [["endorse or promote"]],
+    "CC0-1.0": [["cc0 1.0"], ["waived all copyright"]],
     "CC-BY-4.0": [["cc by 4.0"], ["creative commons attribution 4.0"]],
     "CC-BY-SA-4.0": [["cc by-sa 4.0"], ["creative commons attribution-sharealike 4.0"]],
     "CC-BY-NC-4.0": [["cc by-nc 4.0"], ["creative commons attribution-noncommercial 4.0"]],

@@ -23,6 +23,8 @@ from pyspark.sql.types import BinaryType, LongType, StringType, StructField, Str
 from orderlens.session import run_dir, stored
 
 ARCHIVE_BYTES = 32 * 1024 * 1024
+# Copies of a row are numbered in blocks, so that no array grows with their number.
+COPY_BLOCK = 10_000
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CRLF = "\r\n"
 ID_PREFIX = "urn:capture:"
@@ -47,20 +49,23 @@ def resolve_revisits(headers: DataFrame, min_bytes: int = 0) -> DataFrame:
 
     ``headers`` has id, url, digest and payload_bytes. Of records with equal
     payloads of at least ``min_bytes`` bytes the one with the largest id is the
-    response; all smaller payloads are responses. Rows that repeat an id and
-    payload get the same type. A null id is never referred to; where a payload
-    has no other, all its records are responses.
+    response, of several with that id the one with the largest url; all smaller
+    payloads are responses. A null id is never referred to; where a payload has no
+    other, all its records are responses.
     """
     originals = (headers.where((F.col("payload_bytes") >= min_bytes) & F.col("id").isNotNull())
                  .groupBy("digest").agg(F.max(F.struct("id", "url")).alias("original")))
-    revisit = ~F.col("id").eqNullSafe(F.col("original.id")) & F.col("original").isNotNull() & (F.col("payload_bytes") >= min_bytes)
+    is_original = F.col("id").eqNullSafe(F.col("original.id")) & F.col("url").eqNullSafe(F.col("original.url"))
+    revisit = ~is_original & F.col("original").isNotNull() & (F.col("payload_bytes") >= min_bytes)
     return (headers.join(originals, "digest", "left").withColumn("record_type", F.when(revisit, "revisit").otherwise("response"))
             .withColumn("refers_to", F.when(revisit, F.col("original.id")))
             .withColumn("refers_to_url", F.when(revisit, F.col("original.url"))).drop("original"))
 
 
-def _record(page: Column, digest: Column) -> Column:
-    return F.concat_ws(":", digest, page.cast("string"))
+def _record(page: Column, digest: Column, url: Column, copy: Column) -> Column:
+    """A record's name: no two records of a run share it, however often a page's row repeats."""
+    place = F.coalesce(F.substring(F.sha1(url), 1, 12), F.lit("-"))
+    return F.concat_ws(":", F.concat_ws(".", digest, place, copy.cast("string")), page.cast("string"))
 
 
 def _line(name: str, value: Column) -> Column:
@@ -72,7 +77,8 @@ def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: s
                    min_bytes: int = 0, archive_bytes: int = ARCHIVE_BYTES) -> None:
     """Write one record per row of ``pages`` to WARC files below ``path``.
 
-    The payload is the text in UTF-8, empty for null. Files hold about
+    The payload is the text in UTF-8, empty for null. Rows equal in id, url and
+    payload become one response and revisits to it. Files hold about
     ``archive_bytes`` bytes before compression, more only if a single record does.
     """
     body = F.coalesce(F.col(f"`{payload}`"), F.lit(""))
@@ -80,10 +86,21 @@ def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: s
                          base32_sha1(body).alias("digest"), F.octet_length(body).cast("long").alias("payload_bytes"))
     headers = stored(taken.drop("payload"), "warc_headers")
     total = headers.agg(F.sum(F.col("payload_bytes") + 600)).first()[0] or 0
-    kinds = (resolve_revisits(headers, min_bytes).groupBy(_record(F.col("id"), F.col("digest")).alias("record"))
-             .agg(*[F.first(c).alias(c) for c in ("record_type", "refers_to", "refers_to_url")]))
-    records = (taken.withColumn("record", _record(F.col("id"), F.col("digest")))
-               .repartition(int(total // archive_bytes) + 1, "record").join(kinds, "record"))
+    page = [F.col(c) for c in ("id", "digest", "url")]
+    first = _record(*page, F.lit(1))
+    once = headers.groupBy("id", "url", "digest", "payload_bytes").agg(F.count(F.lit(1)).alias("copies"))
+    kinds = resolve_revisits(once, min_bytes).select(first.alias("record"), "copies", "record_type", "refers_to", "refers_to_url")
+    records = (taken.withColumn("record", first).repartition(int(total // archive_bytes) + 1, "record")
+               .dropDuplicates(["record"]).join(kinds, "record")
+               .withColumn("from_copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies", F.lit(COPY_BLOCK).cast("long"))))
+               .withColumn("copy", F.explode(F.sequence("from_copy", F.least("copies", F.col("from_copy") + COPY_BLOCK - 1)))))
+    # Further copies of a response refer to it; those of a revisit refer to where it does.
+    again = (F.col("copy") > 1) & F.col("id").isNotNull() & (F.col("payload_bytes") >= min_bytes) & (F.col("record_type") == "response")
+    records = (records.withColumn("refers_to_url", F.when(again, F.col("url")).otherwise(F.col("refers_to_url")))
+               .withColumn("refers_to", F.when(again, F.col("id")).otherwise(F.col("refers_to")))
+               .withColumn("record_type", F.when(again, "revisit").otherwise(F.col("record_type")))
+               .withColumn("record", _record(*page, F.col("copy"))))
+    original = _record(F.col("refers_to"), F.col("digest"), F.col("refers_to_url"), F.lit(1))
 
     http = F.concat_ws(CRLF, F.lit("HTTP/1.1 200 OK"), F.lit("Content-Type: text/html; charset=utf-8"),
                        _line("Content-Length", F.col("payload_bytes").cast("string")), F.lit(CRLF))
@@ -96,7 +113,7 @@ def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: s
         _line("WARC-Target-URI", F.col("url")),
         _line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         F.when(revisit, F.lit(f"WARC-Profile: {REVISIT_PROFILE}")),
-        F.when(revisit, F.concat(F.lit(f"WARC-Refers-To: <{ID_PREFIX}"), _record(F.col("refers_to"), F.col("digest")), F.lit(">"))),
+        F.when(revisit, F.concat(F.lit(f"WARC-Refers-To: <{ID_PREFIX}"), original, F.lit(">"))),
         _line("WARC-Refers-To-Target-URI", F.col("refers_to_url")),
         F.lit("Content-Type: application/http; msgtype=response"),
         _line("Content-Length", F.octet_length(block).cast("string")), F.lit(CRLF))

@@ -5,6 +5,7 @@ import hashlib
 import json
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -31,6 +32,36 @@ def test_archives_round_trip(spark):
             assert (r.record_type, r.refers_to, r.payload) == ("revisit", str(max(same)), None)
 
 
+def test_equal_rows_store_their_payload_once(spark):
+    pages = [(1, "http://a/", "<p>x</p>")] * 3 + [(2, "http://b/", "<p>x</p>")] * 2 + [(2, None, "<p>x</p>")] + [(None, None, "<p>y</p>")] * 2
+    path = run_dir(spark, "test_archives")
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), path)
+    text = "".join(r.value for r in spark.read.text(path, wholetext=True).collect())
+    names = re.findall(r"WARC-Record-ID: <(.*)>", text)
+    assert len(names) == len(set(names)) == len(pages)
+    got = warc.read_archives(spark, path).collect()
+    assert Counter((r.record_id, r.record_type, r.refers_to) for r in got) == {
+        ("1", "revisit", "2"): 3, ("2", "revisit", "2"): 2, ("2", "response", None): 1, (None, "response", None): 2}
+    response, = [n for n in names if re.search(rf"WARC-Type: response\r\nWARC-Record-ID: <{re.escape(n)}>", text) and n.endswith(":2")]
+    assert set(re.findall(r"WARC-Refers-To: <(.*)>", text)) == {response}
+
+
+def test_page_archive_of_odd_pages_matches_plain_python(spark, odd):
+    pages = spark.read.parquet(f"{odd}/pages.parquet").select("page_id", "html").collect()
+    bodies = [(r.page_id, (r.html or "").encode()) for r in pages]
+    largest = {}
+    for page_id, body in bodies:
+        largest[body] = max(largest.get(body, page_id), page_id)
+    seen, want = set(), Counter()
+    for page_id, body in bodies:
+        first = page_id == largest[body] and body not in seen
+        seen.update([body] if first else [])
+        digest = base64.b32encode(hashlib.sha1(body).digest()).decode()
+        want[page_id, len(body), digest, *(("response", None) if first else ("revisit", largest[body]))] += 1
+    got = warc.page_archive(spark, odd).collect()
+    assert Counter((r.page_id, r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in got) == want
+
+
 def test_small_payloads_are_not_revisits(spark):
     headers = spark.createDataFrame([(1, "u", "d", 5), (2, "u", "d", 5), (3, "u", "e", 9), (4, "u", "e", 9)],
                                     "id long, url string, digest string, payload_bytes long")
@@ -118,11 +149,12 @@ def test_license_alignment_survives_edits():
 
 
 @pytest.mark.parametrize("notice, names", [
-    ("This work is licensed under the GNU General Public License, version 2.", []),
-    ("This work is licensed under the GNU Lesser General Public License, version 3.", []),
+    ("This work is licensed under the GNU General Public License, version 2.", ["GPL-2.0"]),
+    ("This work is licensed under the GNU General Public License, version 1.", []),
+    ("This work is licensed under the GNU Lesser General Public License, version 3.", ["LGPL-3.0"]),
     ("This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.", []),
     ("This work is licensed under a Creative Commons Attribution NoDerivatives 4.0 International License.", []),
-    (TEMPLATES["GPL-3.0"][1].replace("version 3", "version 2"), []),
+    (TEMPLATES["GPL-3.0"][1].replace("version 3", "version 2"), ["GPL-2.0"]),
     ("This work is licensed under the GNU General Public License, version 3.0.", ["GPL-3.0"]),
     ("This book is licensed under the GNU General Public License, version 3.", ["GPL-3.0"]),
     ("Licensed under the Apache Software License, Version 2.0.", ["Apache-2.0"])])
@@ -130,6 +162,23 @@ def test_identifying_words_decide_the_license(notice, names):
     assert [h[0] for h in license_scan.find_licenses(f"Intro here. {notice} The end.")] == names
 
 
+@pytest.mark.parametrize("between", ["", "Copyright 2020 of another part. "])
+def test_every_notice_of_a_text_is_found(between):
+    for name, texts in TEMPLATES.items():
+        for text in texts:
+            assert [h[:2] for h in license_scan.find_licenses((between + text + " ") * 4)] == [(name, 1.0)] * 4
+    both = between.join([TEMPLATES["MIT"][0] + " ", TEMPLATES["Apache-2.0"][1] + " ", TEMPLATES["MIT"][2] + " "])
+    assert [h[0] for h in license_scan.find_licenses(both)] == ["MIT", "Apache-2.0", "MIT"]
+
+
+@pytest.mark.parametrize("name, holder", [("BSD-4-Clause", "the copyright holder"), ("BSD-3-Clause", "the copyright holder")])
+def test_added_clauses_count_when_names_differ(name, holder):
+    text = TEMPLATES[name][0]
+    assert holder in " ".join(text.split())
+    edited = " ".join(text.split()).replace(holder, "Example Works Inc.")
+    assert [h[0] for h in license_scan.find_licenses(edited)] == [name]
+
+
 def test_every_template_finds_itself():
     for name, texts in TEMPLATES.items():
         for text in texts:
