@@ -10,6 +10,7 @@ from __future__ import annotations
 from orderlens.plans import customers as c
 from orderlens.plans import approx as ap
 from orderlens.plans import fulfilment as fu
+from orderlens.plans import key_discovery as kd
 from orderlens.plans import kpi_breaks as kb
 from orderlens.plans import integrity as i
 from orderlens.plans import operations as op
@@ -26,6 +27,7 @@ from orderlens.plans import marts as m
 from orderlens.plans import models as ml
 from orderlens.plans import validation as v
 from orderlens.streaming import deliveries as sd
+from orderlens.streaming import notices as sn
 from orderlens.streaming import reviews as sr
 
 JOBS = {
@@ -41,6 +43,9 @@ JOBS = {
     "seller_record_at_purchase": sc.seller_record_at_purchase,
     "nearest_sellers": sc.nearest_sellers,
     "kpi_breaks": kb.kpi_breaks,
+    "key_discovery": kd.key_discovery,
+    "stuck_order_alerts": sn.stuck_order_alerts,
+    "unreviewed_deliveries": sn.unreviewed_deliveries,
     "status_transitions": sl.status_transitions,
     "status_log_mismatches": sl.status_log_mismatches,
     "repurchase_after_delivery": op.repurchase_after_delivery,
@@ -222,4 +227,6 @@ REFERENCE_SQL = {
     "quarantine_bad_rows": q.QUARANTINE_BAD_ROWS_SQL,
     "streaming_daily_reviews": sr.STREAMING_DAILY_REVIEWS_SQL,
     "streaming_late_deliveries": sd.STREAMING_LATE_DELIVERIES_SQL,
+    "stuck_order_alerts": sn.STUCK_ORDER_ALERTS_SQL,
+    "unreviewed_deliveries": sn.UNREVIEWED_DELIVERIES_SQL,
 }
