@@ -25,11 +25,15 @@ def cleaned_status(c: str) -> Column:
     return F.lower(blank_to_null(c))
 
 
+def cleaned_changes(log: DataFrame) -> DataFrame:
+    """change_id, order_id, order_status, promised_date, changed_at (timestamp) of every row."""
+    return log.select("change_id", "order_id", cleaned_status("order_status").alias("order_status"),
+                      F.to_date(parse_ts("promised_date")).alias("promised_date"), parse_ts("changed_at").alias("changed_at"))
+
+
 def distinct_changes(log: DataFrame) -> DataFrame:
-    """Each change once: change_id, order_id, order_status, promised_date, changed_at (timestamp)."""
-    return (log.dropDuplicates(["change_id"])
-            .select("change_id", "order_id", cleaned_status("order_status").alias("order_status"),
-                    F.to_date(parse_ts("promised_date")).alias("promised_date"), parse_ts("changed_at").alias("changed_at")))
+    """Each change once, cleaned."""
+    return cleaned_changes(log.dropDuplicates(["change_id"]))
 
 
 def stays(changes: DataFrame, state: Sequence[str], order: Sequence[str]) -> DataFrame:

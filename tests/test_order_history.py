@@ -71,3 +71,17 @@ def test_one_order_may_hold_most_changes(spark):
     history.add_status_load(changes.toDF(*model.SCHEMAS[model.STATUS_LOG].fieldNames()), root)
     kept = history.read_order_history(spark, root)
     assert kept.count() == n // 2 and kept.where("valid_to IS NULL").count() == 1
+
+
+def test_crowded_orders_get_the_same_periods(spark, monkeypatch):
+    plain, crowded = run_dir(spark, "test_history"), run_dir(spark, "test_history")
+    history.add_status_load(log_of(spark, *LOG), plain)
+    monkeypatch.setattr(history, "CROWDED", 3)
+    for load in (LOG[:4], LOG[2:]):
+        history.add_status_load(log_of(spark, *load), crowded)
+    assert rows_of(spark, crowded) == rows_of(spark, plain)
+
+
+def test_a_load_shuffles_its_changes_once_to_find_periods(spark, capsys):
+    history.with_periods(history.cleaned_changes(log_of(spark, *LOG))).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
