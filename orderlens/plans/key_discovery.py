@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,22 +50,29 @@ def smallest_open_sets(width: int, agreeing: Iterable[frozenset[int]]) -> list[f
     return found
 
 
-def agreeing_columns(rows: DataFrame, sets: DataFrame) -> DataFrame:
-    """For every set of columns that is no key: set_id and the columns in which some of its equal rows agree.
+def set_value(values: Column, seed: int) -> Column:
+    """A short hash of a row's values in a set, so that little is shuffled for each row and set."""
+    return F.xxhash64(F.lit(seed), values)
 
+
+def agreeing_columns(rows: DataFrame, sets: DataFrame, seed: int) -> DataFrame:
+    """For every set of columns that may be no key: set_id and the columns in which some two of its rows agree.
+
+    Those are all columns of the set, unless two values have the same short hash by
+    chance; another ``seed`` then tells them apart. A set without a row here is a key.
     ``sets`` has a row per set under test, so it is small whatever the rows.
     """
     values = F.transform("places", lambda i: F.get("hashes", i))
-    tested = rows.join(F.broadcast(sets), "table_name").select("table_name", "set_id", "hashes", _hash(values).alias("value"))
-    equal = tested.groupBy("table_name", "set_id", "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    tested = rows.join(F.broadcast(sets), "table_name").select("set_id", "hashes", set_value(values, seed).alias("value"))
+    equal = tested.groupBy("set_id", "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     # Two groups for each set: the one with fewest rows, whose rows agree in most columns, and another.
-    groups = equal.groupBy("table_name", "set_id").agg(
+    groups = equal.groupBy("set_id").agg(
         F.array_distinct(F.array(F.min_by("value", F.struct("n", "value")), F.max("value"))).alias("values"))
-    groups = stored(groups.select("table_name", "set_id", F.explode("values").alias("value")), "equal_groups")
-    members = tested.join(F.broadcast(groups), ["table_name", "set_id", "value"])
-    pairs = members.groupBy("table_name", "set_id", "value").agg(F.min("hashes").alias("x"), F.max("hashes").alias("y"))
-    return pairs.select("table_name", "set_id", F.filter(F.transform(F.arrays_zip("x", "y"), lambda p, i: F.when(p["x"] == p["y"], i)),
-                                                         lambda i: i.isNotNull()).alias("agreed"))
+    groups = stored(groups.select("set_id", F.explode("values").alias("value")), "equal_groups")
+    members = tested.join(F.broadcast(groups), ["set_id", "value"])
+    pairs = members.groupBy("set_id", "value").agg(F.min("hashes").alias("x"), F.max("hashes").alias("y"))
+    return pairs.select("set_id", F.filter(F.transform(F.arrays_zip("x", "y"), lambda p, i: F.when(p["x"] == p["y"], i)),
+                                           lambda i: i.isNotNull()).alias("agreed"))
 
 
 def find_keys(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
@@ -78,15 +86,15 @@ def find_keys(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     # A table's first sets under test are its single columns.
     agreeing = {name: {frozenset()} for name in tables if name in filled}
     proven: dict[str, set[frozenset[int]]] = {name: set() for name in agreeing}
-    while True:
+    for seed in count():
         tested = [(name, s) for name, known in agreeing.items()
                   for s in smallest_open_sets(len(tables[name].columns), known) if s not in proven[name]]
         if not tested:
             break
         sets = spark.createDataFrame([(name, i, sorted(s)) for i, (name, s) in enumerate(tested)], SETS_SCHEMA)
-        failed = agreeing_columns(rows, sets).collect()
+        failed = agreeing_columns(rows, sets, seed).collect()
         for r in failed:
-            agreeing[r.table_name].add(frozenset(r.agreed))
+            agreeing[tested[r.set_id][0]].add(frozenset(r.agreed))
         no_keys = {r.set_id for r in failed}
         for i, (name, s) in enumerate(tested):
             if i not in no_keys:

@@ -3,8 +3,10 @@
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderlens import model
+from orderlens.plans import key_discovery as discovery
 from orderlens.plans.key_discovery import find_keys, key_discovery, smallest_open_sets
 from tests.helpers import duckdb_over
 
@@ -47,3 +49,10 @@ def test_nulls_nans_copies_and_few_rows(spark):
 def test_open_sets_are_smallest():
     agreeing = [frozenset({0, 1}), frozenset({1, 2}), frozenset({3})]
     assert sorted(map(sorted, smallest_open_sets(4, agreeing))) == [[0, 2], [0, 3], [1, 3], [2, 3]]
+
+
+def test_values_with_the_same_short_hash_are_told_apart(spark, monkeypatch):
+    short = discovery.set_value
+    monkeypatch.setattr(discovery, "set_value", lambda values, seed: short(values, seed) % (1 if seed < 2 else 2**40))
+    rows = spark.createDataFrame([(i, i % 3, i // 3) for i in range(9)], "a int, b int, c int")
+    assert {r.key_columns for r in find_keys(spark, {"t": rows}).collect()} == {"a", "b, c"}
