@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
+from itertools import product
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -220,14 +221,22 @@ def build_dashboard_cube(t: Tables) -> DataFrame:
     """Orders, buyers, lines and revenue by month, buyer state and category, with all subtotals.
 
     A NULL dimension is summed over. One row of each order stands for it where
-    categories are summed over, so orders are counted by adding up, and only
-    buyers need a distinct count.
+    categories are summed over, so orders are counted by adding up. Buyers need a
+    distinct count: all sales of one are brought together before they are
+    repeated for the subtotals, so only totals are shuffled after that.
     """
-    order_cnt = F.when(F.grouping("category") == 1, F.sum("stands")).otherwise(F.count("*"))
-    cube = completed_sales(t).cube("month", "state", "category").agg(
-        order_cnt.alias("order_cnt"), F.count_distinct("customer_unique_id").alias("buyer_cnt"),
-        F.sum("lines").alias("line_cnt"), F.sum("price").cast("decimal(28,2)").alias("revenue"))
-    return cube.where("order_cnt > 0")
+    sales, dimensions = completed_sales(t), ("month", "state", "category")
+    types = dict(sales.dtypes)
+    added = lambda: [F.sum(c).alias(c) for c in ("orders", "stands", "lines", "price")]
+    # At most a row per month, state and category is left of a person, however much they bought.
+    bought = sales.withColumn("orders", F.lit(1)).groupBy("customer_unique_id", *dimensions).agg(*added())
+    groups = [F.struct(*[(F.col(c) if kept else F.lit(None).cast(types[c])).alias(c) for c, kept in zip(dimensions, some)])
+              for some in product((True, False), repeat=len(dimensions))]
+    per_buyer = (bought.repartition("customer_unique_id").withColumn("group", F.explode(F.array(*groups)))
+                 .groupBy("customer_unique_id", "group").agg(*added()))
+    cube = per_buyer.groupBy("group").agg(*added(), F.count("customer_unique_id").alias("buyer_cnt"))
+    return cube.select("group.*", F.when(F.col("group.category").isNull(), F.col("stands")).otherwise(F.col("orders")).alias("order_cnt"),
+                       "buyer_cnt", F.col("lines").alias("line_cnt"), F.col("price").cast("decimal(28,2)").alias("revenue"))
 
 
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
