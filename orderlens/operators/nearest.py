@@ -3,8 +3,10 @@
 Positions become points on the unit sphere in a grid of cubes. A place outside
 the 27 cubes around a point is at least a cube's edge away, so once the k-th
 nearest place found in there is closer than that, the answer is final. Points
-that aren't settled go on to cubes eight times as large, up to one that holds
-the sphere. There are no special cases at the poles or the date line.
+that aren't settled go on to larger cubes, up to one that holds the sphere. The
+first cubes are small and grow in steps of four, so a point meets about as many
+places in a crowded city as in the country. There are no special cases at the
+poles or the date line.
 """
 
 from __future__ import annotations
@@ -19,8 +21,8 @@ from pyspark.sql import functions as F
 from orderlens.functions.columns import EARTH_RADIUS_KM, haversine_km
 from orderlens.session import stored
 
-# Edges of the cubes in earth radii; the first is about 13 km. Two cubes of the last edge hold everything.
-EDGES = (0.002, 0.016, 0.128, 4.0)
+# Edges of the cubes in earth radii; the first is about 1.6 km. Two cubes of the last edge hold everything.
+EDGES = (0.00025, 0.001, 0.004, 0.016, 0.064, 0.256, 4.0)
 AXES = ("x", "y", "z")
 
 
@@ -53,11 +55,13 @@ def nearest_places(points: DataFrame, places: DataFrame, k: int) -> DataFrame:
                         .select("point", "lat", "lng", F.explode("categories").alias("category")), "nearest_points")
     found = []
     for edge in EDGES:
-        near = (_cubes(open_pairs, edge, around=False).alias("p").join(_cubes(sites, edge, around=True).alias("s"), ["category", "cube"])
-                .select("point", "category", F.round(haversine_km("p.lat", "p.lng", "s.lat", "s.lng"), 3).alias("distance_km"),
+        # Few stored rows become many here; a merge join spreads them over tasks first.
+        near = (_cubes(open_pairs, edge, around=False).alias("p").join(_cubes(sites, edge, around=True).hint("merge").alias("s"), ["category", "cube"])
+                .select("cube", "point", "category", F.round(haversine_km("p.lat", "p.lng", "s.lat", "s.lng"), 3).alias("distance_km"),
                         F.explode("places").alias("place")))
-        by_distance = Window.partitionBy("point", "category").orderBy("distance_km", "place")
-        ranked = stored(near.withColumn("rank", F.row_number().over(by_distance)).where(F.col("rank") <= k), "nearest_ranked")
+        # A point has one cube, in which the join has gathered its places: they need no other shuffle.
+        by_distance = Window.partitionBy("category", "cube", "point").orderBy("distance_km", "place")
+        ranked = stored(near.withColumn("rank", F.row_number().over(by_distance)).where(F.col("rank") <= k).drop("cube"), "nearest_ranked")
         if edge == EDGES[-1]:
             found.append(ranked)
             break

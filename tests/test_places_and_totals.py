@@ -3,6 +3,7 @@
 import math
 import random
 
+from orderlens.operators import nearest
 from orderlens.operators.nearest import nearest_places
 from orderlens.operators.ranking import running_totals
 
@@ -35,3 +36,11 @@ def test_running_totals_see_only_what_came_before(spark):
     got = running_totals(spark.createDataFrame(rows, "g string, at int, w int"), ["g"], "at", ["w"], partitions=7).collect()
     assert len(got) == len({(g, at) for g, at, _ in rows})
     assert all(r.before_w == sum(w or 0 for g, at, w in rows if g == r.g and at < r["at"]) for r in got)
+
+
+def test_points_in_a_crowded_city_meet_only_places_nearby(spark):
+    # A made-up city of 400 positions, one kilometre apart.
+    city = spark.range(400).selectExpr("id", "(id % 20) * 0.009 AS lat", "(id div 20) * 0.009 AS lng")
+    edge = nearest.EDGES[0]
+    met = nearest._cubes(city, edge, around=False).join(nearest._cubes(city, edge, around=True), "cube").count()
+    assert 400 < met < 400 * 400 / 5
