key_discovery: rule out more sets in each pass and skip settled tables

Symptom: The search for keys read the hashed rows of all nine tables about ten times.
Evidence: On the large input it read 30.4 million rows, for 2.5 million distinct ones. Only two pairs of rows were looked up for each set that failed, so the next sets often failed too, and tables whose keys were known were read again.
Fix: Up to 256 groups of equal rows are looked up for a set. Distinct rows are stored by table, and a pass reads only tables with open sets. Nothing is looked up when no set fails.
Effect: at 1 GB of input CPU 1771 -> 1212 s, shuffle 7.35 -> 5.30 GB, spill 0.00 -> 0.00 GB, read 16.18 -> 9.24 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 738 -> 411 MB; at 6 GB of input CPU 11849 -> 6790 s, shuffle 43.33 -> 33.09 GB, spill 9.69 -> 6.91 GB, read 97.22 -> 62.54 GB, longest task 47 -> 50 s, peak JVM execution memory of a task 805 -> 940 MB; with hot keys, at 1 GB of input CPU 1924 -> 1198 s, shuffle 7.50 -> 5.27 GB, spill 0.00 -> 0.00 GB, read 17.91 -> 9.17 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 705 -> 411 MB.

@@ -2,13 +2,13 @@
 
 Trying all sets of columns would count distinct values hundreds of times. Here
 each pass over the rows tests only the smallest sets not yet ruled out. For a set
-that fails, some pairs of rows that agree in it are looked up: all columns in
+that fails, many pairs of rows that agree in it are looked up: all columns in
 which such a pair agrees, and every part of them, are ruled out at once. What
 is left when no set fails are the keys, and the search misses none.
 
 Rows are compared by 128-bit hashes of their values, so long texts are read once.
-Only the sets under test and a few pairs for each reach the Spark driver; their
-number depends on the columns, not on the rows.
+Only the sets under test and up to ``GROUPS`` pairs for each reach the Spark driver;
+their number depends on the columns, not on the rows.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ from orderlens.sources import Tables
 
 KEY_SCHEMA = "table_name string, key_columns string, column_cnt int"
 SETS_SCHEMA = "table_name string, set_id int, places array<int>"
+# Groups of equal rows looked up for each set that fails. The more there are, the fewer passes follow.
+GROUPS = 256
 
 
 def _hash(*values: Column) -> Column:
@@ -55,24 +57,39 @@ def set_value(values: Column, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), values)
 
 
-def agreeing_columns(rows: DataFrame, sets: DataFrame, seed: int) -> DataFrame:
-    """For every set of columns that may be no key: set_id and the columns in which some two of its rows agree.
+def equal_groups(tested: DataFrame) -> DataFrame:
+    """(set_id, value) of up to ``GROUPS`` groups of rows with equal values in a set, for each set that has any.
 
-    Those are all columns of the set, unless two values have the same short hash by
-    chance; another ``seed`` then tells them apart. A set without a row here is a key.
-    ``sets`` has a row per set under test, so it is small whatever the rows.
+    Groups of few rows are preferred, as their rows tend to agree in most columns.
     """
-    values = F.transform("places", lambda i: F.get("hashes", i))
-    tested = rows.join(F.broadcast(sets), "table_name").select("set_id", "hashes", set_value(values, seed).alias("value"))
     equal = tested.groupBy("set_id", "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    # Two groups for each set: the one with fewest rows, whose rows agree in most columns, and another.
-    groups = equal.groupBy("set_id").agg(
-        F.array_distinct(F.array(F.min_by("value", F.struct("n", "value")), F.max("value"))).alias("values"))
-    groups = stored(groups.select("set_id", F.explode("values").alias("value")), "equal_groups")
-    members = tested.join(F.broadcast(groups), ["set_id", "value"])
+    return (equal.groupBy("set_id", F.pmod("value", F.lit(GROUPS)).alias("part"))
+            .agg(F.min_by("value", F.struct("n", "value")).alias("value")).select("set_id", "value"))
+
+
+def agreeing_columns(rows: dict[str, DataFrame], sets: list[tuple[str, frozenset[int]]], seed: int) -> list[tuple[int, frozenset[int]]]:
+    """For every set of columns that may be no key: its place in ``sets`` and the columns in which some two of its rows agree.
+
+    Those are all columns of the set, unless two values have the same short hash by
+    chance; another ``seed`` then tells them apart. A set that isn't returned is a key.
+    Only tables with sets under test are read, and again only those in which one fails.
+    """
+    spark = next(iter(rows.values())).sparkSession
+
+    def values_of(ids: Iterable[int]) -> DataFrame:
+        places = spark.createDataFrame([(sets[i][0], i, sorted(sets[i][1])) for i in ids], SETS_SCHEMA)
+        read = reduce(DataFrame.unionAll, [rows[name] for name in dict.fromkeys(sets[i][0] for i in ids)])
+        values = F.transform("places", lambda i: F.get("hashes", i))
+        return read.join(F.broadcast(places), "table_name").select("set_id", "hashes", set_value(values, seed).alias("value"))
+
+    groups = equal_groups(values_of(range(len(sets)))).collect()
+    if not groups:
+        return []
+    members = values_of(sorted({g.set_id for g in groups})).join(
+        F.broadcast(spark.createDataFrame(groups, "set_id int, value long")), ["set_id", "value"])
     pairs = members.groupBy("set_id", "value").agg(F.min("hashes").alias("x"), F.max("hashes").alias("y"))
-    return pairs.select("set_id", F.filter(F.transform(F.arrays_zip("x", "y"), lambda p, i: F.when(p["x"] == p["y"], i)),
-                                           lambda i: i.isNotNull()).alias("agreed"))
+    agreed = F.filter(F.transform(F.arrays_zip("x", "y"), lambda p, i: F.when(p["x"] == p["y"], i)), lambda i: i.isNotNull())
+    return [(r.set_id, frozenset(r.agreed)) for r in pairs.select("set_id", agreed.alias("agreed")).distinct().collect()]
 
 
 def find_keys(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
@@ -80,26 +97,25 @@ def find_keys(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
 
     A table without rows has none. In a table with one row each column is a key.
     """
-    hashed = reduce(DataFrame.unionAll, [hashed_rows(name, df) for name, df in tables.items()])
-    rows = stored(hashed.distinct(), "hashed_rows")
-    filled = {r.table_name for r in rows.select("table_name").distinct().collect()}
+    rows = {name: stored(hashed_rows(name, df).distinct(), "hashed_rows") for name, df in tables.items()}
     # A table's first sets under test are its single columns.
-    agreeing = {name: {frozenset()} for name in tables if name in filled}
-    proven: dict[str, set[frozenset[int]]] = {name: set() for name in agreeing}
+    agreeing = {name: {frozenset()} for name in tables}
+    proven: dict[str, set[frozenset[int]]] = {name: set() for name in tables}
     for seed in count():
         tested = [(name, s) for name, known in agreeing.items()
                   for s in smallest_open_sets(len(tables[name].columns), known) if s not in proven[name]]
         if not tested:
             break
-        sets = spark.createDataFrame([(name, i, sorted(s)) for i, (name, s) in enumerate(tested)], SETS_SCHEMA)
-        failed = agreeing_columns(rows, sets, seed).collect()
-        for r in failed:
-            agreeing[tested[r.set_id][0]].add(frozenset(r.agreed))
-        no_keys = {r.set_id for r in failed}
+        failed = agreeing_columns(rows, tested, seed)
+        for i, agreed in failed:
+            agreeing[tested[i][0]].add(agreed)
+        no_keys = {i for i, _ in failed}
         for i, (name, s) in enumerate(tested):
             if i not in no_keys:
                 proven[name].add(s)
-    keys = [(name, ", ".join(tables[name].columns[c] for c in sorted(s)), len(s)) for name, found in proven.items() for s in found]
+    # Two rows that agree in something show that a table has rows; only the others are looked at.
+    filled = [name for name, known in agreeing.items() if len(known) > 1 or not rows[name].isEmpty()]
+    keys = [(name, ", ".join(tables[name].columns[c] for c in sorted(s)), len(s)) for name in filled for s in proven[name]]
     return spark.createDataFrame(sorted(keys), KEY_SCHEMA)
 
 

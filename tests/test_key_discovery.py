@@ -56,3 +56,15 @@ def test_values_with_the_same_short_hash_are_told_apart(spark, monkeypatch):
     monkeypatch.setattr(discovery, "set_value", lambda values, seed: short(values, seed) % (1 if seed < 2 else 2**40))
     rows = spark.createDataFrame([(i, i % 3, i // 3) for i in range(9)], "a int, b int, c int")
     assert {r.key_columns for r in find_keys(spark, {"t": rows}).collect()} == {"a", "b, c"}
+
+
+def test_one_pass_finds_many_ways_to_agree(spark, monkeypatch):
+    # For every two of the ten columns there are two rows that differ in these only.
+    passes, search, width = [], discovery.agreeing_columns, 10
+    monkeypatch.setattr(discovery, "agreeing_columns", lambda *args: passes.append(args) or search(*args))
+    rows = [tuple(2 * i + (second and c in differ) for c in range(width))
+            for i, differ in enumerate(combinations(range(width), 2)) for second in (False, True)]
+    names = [f"c{i}" for i in range(width)]
+    keys = {r.key_columns for r in find_keys(spark, {"t": spark.createDataFrame(rows, names)}).collect()}
+    assert keys == {", ".join(some) for some in combinations(names, width - 1)}
+    assert len(passes) == 2
