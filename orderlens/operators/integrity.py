@@ -8,6 +8,7 @@ hot key costs one row per task and no fan-out is ever materialised.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,26 +47,27 @@ def dimension_key_profile(df: DataFrame, key: str, label: str) -> DataFrame:
                       (F.col("total_rows") - F.col("unique_keys")).alias("duplicate_rows")))
 
 
-def orphan_counts(parent: DataFrame, parent_key: str, child: DataFrame, child_key: str,
-                  label: str) -> DataFrame:
-    """One row: ``child_rows``, ``null_key_rows`` and ``orphan_rows`` (non-NULL
-    child keys equal to no parent key, exact text match)."""
-    parents = (parent.where(F.col(parent_key).isNotNull())
-                     .select(F.col(parent_key).alias("_k"), F.lit(1).alias("_parent"),
-                             F.lit(0).alias("_child")))
-    children = child.select(F.col(child_key).alias("_k"), F.lit(0).alias("_parent"),
-                            F.lit(1).alias("_child"))
-    per_key = (parents.unionByName(children).groupBy("_k")
-                      .agg(F.max("_parent").alias("_has_parent"),
-                           F.sum("_child").cast("long").alias("_children")))
-    return per_key.agg(
-        F.coalesce(F.sum("_children"), F.lit(0)).cast("long").alias("child_rows"),
-        F.coalesce(F.sum(F.when(F.col("_k").isNull(), F.col("_children"))), F.lit(0))
-         .cast("long").alias("null_key_rows"),
-        F.coalesce(F.sum(F.when(F.col("_k").isNotNull() & (F.col("_has_parent") == 0),
-                                F.col("_children"))), F.lit(0))
-         .cast("long").alias("orphan_rows"),
-    ).select(F.lit(label).alias("relationship"), "child_rows", "null_key_rows", "orphan_rows")
+def orphan_counts(parent: DataFrame, key: str, children: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per child table, named in ``relationship``: ``child_rows``, ``null_key_rows``
+    and ``orphan_rows`` (non-NULL child keys equal to no parent key, exact text match).
+
+    All children of a parent are counted together, so the parent is read once.
+    """
+    counts = {label: f"_c{i}" for i, label in enumerate(children)}
+    parts = [parent.where(F.col(key).isNotNull()).select(
+        F.col(key).alias("_k"), F.lit(1).alias("_parent"), *[F.lit(0).alias(c) for c in counts.values()])]
+    for label, child in children.items():
+        parts.append(child.select(F.col(key).alias("_k"), F.lit(0).alias("_parent"),
+                                  *[F.lit(int(other == label)).alias(c) for other, c in counts.items()]))
+    per_key = (reduce(DataFrame.unionByName, parts).groupBy("_k")
+               .agg(F.max("_parent").alias("_has_parent"), *[F.sum(c).alias(c) for c in counts.values()]))
+    no_key = F.col("_k").isNull()
+    wanted = {"child_rows": F.lit(True), "null_key_rows": no_key, "orphan_rows": ~no_key & (F.col("_has_parent") == 0)}
+    totals = per_key.agg(*[F.coalesce(F.sum(F.when(rows, F.col(c))), F.lit(0)).cast("long").alias(f"{c}_{name}")
+                           for c in counts.values() for name, rows in wanted.items()])
+    return totals.select(F.inline(F.array(*[
+        F.struct(F.lit(label).alias("relationship"), *[F.col(f"{c}_{name}").alias(name) for name in wanted])
+        for label, c in counts.items()])))
 
 
 def join_fanout(parent: DataFrame, children: Mapping[str, DataFrame], on: str) -> DataFrame:

@@ -70,11 +70,17 @@ def relationship_label(parent: str, key: str, child: str) -> str:
     return f"{parent}.{key} -> {child}"
 
 
+def orphans_per_relationship(t: Tables) -> DataFrame:
+    """The orphan figures of all seven relationships; a parent is read once for all its child tables."""
+    children: dict[tuple[str, str], dict[str, DataFrame]] = {}
+    for p, k, c in model.RELATIONSHIPS:
+        children.setdefault((p, k), {})[relationship_label(p, k, c)] = t.get(c)
+    return union_all(orphan_counts(t.get(p), k, found) for (p, k), found in children.items())
+
+
 def orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Child rows whose parent key is missing, for all seven relationships."""
-    t = Tables(spark, data_dir)
-    return union_all(orphan_counts(t.get(p), k, t.get(c), k, relationship_label(p, k, c))
-                     for p, k, c in model.RELATIONSHIPS)
+    return orphans_per_relationship(Tables(spark, data_dir))
 
 
 ORPHAN_RECORDS_SQL = "\nUNION ALL\n".join(

@@ -224,11 +224,12 @@ def assert_unique_orders(orders: DataFrame) -> None:
 def write_order_mart(mart: DataFrame, target: str) -> None:
     """Write the mart into a new folder ``target``, partitioned by purchase month.
 
-    Rows are range-partitioned by (month, order_id) first, so each task
-    writes one or two month folders and a busy month is split across tasks.
+    Rows are brought together by month first, so each task writes a few month
+    folders; adaptive execution splits a busy month across tasks. Ranges would
+    have to be sampled, which builds the mart twice.
     """
     (mart.withColumn("purchase_month", month_start("purchase_ts"))
-         .repartitionByRange("purchase_month", "order_id")
+         .hint("rebalance", F.col("purchase_month"))
          .write.partitionBy("purchase_month").parquet(target))
 
 

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens import model
-from orderlens.operators.integrity import orphan_counts
 from orderlens.operators.lifecycle import is_before, with_parsed_dates
 from orderlens.operators.profiling import distinct_key_count, missing_counts, union_all
-from orderlens.plans.integrity import relationship_label
+from orderlens.plans.integrity import orphans_per_relationship
 from orderlens.plans.validation import KEY_LABELS, MISSING_COLUMNS, STAGE_PAIRS
 from orderlens.session import run_dir, shared_dir
 from orderlens.sources import Tables
@@ -35,7 +34,7 @@ def validation_figures(t: Tables) -> DataFrame:
     """All raw-data figures as (check, subject, value); one scan and one aggregate per table.
 
     shop_orders also gives its missing values and stage reversals; orphans take
-    one co-grouped aggregate per relationship.
+    one co-grouped aggregate per parent table.
     """
     parts = []
     for name in model.CORE_TABLES:
@@ -49,11 +48,9 @@ def validation_figures(t: Tables) -> DataFrame:
             figures["missing"] = {src: f"_m_{k}" for k, src in MISSING_COLUMNS.items()}
             figures["reversal"] = {n: f"_r_{n}" for n in STAGE_PAIRS}
         parts.append(_long(table.agg(*aggregates).withColumn("_dups", F.col("_rows") - F.col("_keys")), figures))
-    for p, k, c in model.RELATIONSHIPS:
-        label = relationship_label(p, k, c)
-        parts.append(orphan_counts(t.get(p), k, t.get(c), k, label).select(
-            F.lit("orphans").alias("check"), F.col("relationship").alias("subject"),
-            F.col("orphan_rows").alias("value")))
+    parts.append(orphans_per_relationship(t).select(
+        F.lit("orphans").alias("check"), F.col("relationship").alias("subject"),
+        F.col("orphan_rows").alias("value")))
     return union_all(parts)
 
 
@@ -144,16 +141,13 @@ def quarantine_tables(spark: SparkSession, t: Tables, out_dir: str) -> DataFrame
         classified = spark.read.parquet(classified_path)
         clean = classified.where(F.col("_first_reason") == "clean").select(*cols)
         clean.write.mode("overwrite").parquet(f"{out_dir}/{name}/clean")
-        null_rows = (classified.where(F.col("_first_reason") == "null_key")
-                               .select(*cols, F.col("_copies").alias("_n"),
-                                       F.lit("null_key").alias("reason")))
-        first_bad = (classified.where(F.col("_first_reason") == "orphan_order")
-                               .select(*cols, F.lit(1).cast("long").alias("_n"),
-                                       F.lit("orphan_order").alias("reason")))
-        repeats = (classified.where(F.col("_first_reason") != "null_key")
-                             .select(*cols, (F.col("_copies") - 1).alias("_n"),
-                                     F.lit("exact_duplicate").alias("reason")))
-        bad = expand_copies(null_rows.unionByName(first_bad).unionByName(repeats), "_n")
+        # The first copy has the row's own reason; later ones are duplicates unless the key is incomplete.
+        reason, copies = F.col("_first_reason"), F.col("_copies")
+        first = F.when(reason == "null_key", copies).when(reason == "orphan_order", 1).otherwise(0).cast("long")
+        later = F.when(reason == "null_key", 0).otherwise(copies - 1).cast("long")
+        rejected = F.array(F.struct(first.alias("_n"), reason.alias("reason")),
+                           F.struct(later.alias("_n"), F.lit("exact_duplicate").alias("reason")))
+        bad = expand_copies(classified.where((reason != "clean") | (copies > 1)).select(*cols, F.inline(rejected)), "_n")
         bad.write.mode("overwrite").parquet(f"{out_dir}/{name}/quarantine")
         written = (spark.read.parquet(f"{out_dir}/{name}/clean")
                         .select(F.lit("clean").alias("reason"))

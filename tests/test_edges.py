@@ -1,14 +1,16 @@
 """Answers that must not depend on settings, replays or tables being full."""
 
 import math
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from orderlens import model
 from orderlens.operators.ranking import running_position
-from orderlens.plans import marts, operations, products, sellers
+from orderlens.plans import integrity, marts, operations, products, quality, sellers
 from orderlens.session import run_dir
+from orderlens.sources import Tables
 from orderlens.streaming import reviews
 
 
@@ -78,3 +80,25 @@ def test_complaint_terms_ignore_case_accents_and_marks(spark, sf0001):
     got = operations.complaint_terms(spark, tables_with(spark, sf0001, **{model.REVIEWS: whole})).collect()
     assert {r.word: (r.low_cnt, r.other_cnt) for r in got} == {"nao": (2, 0), "chegou": (1, 0), "bom": (0, 1)}
     assert next(r.log_ratio for r in got if r.word == "nao") == pytest.approx(math.log((2.5 / 3) / (0.5 / 2)))
+
+
+def test_each_parent_table_is_read_once_for_all_its_children(spark, sf0001):
+    plan = integrity.orphan_records(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == len({p for p, _, _ in model.RELATIONSHIPS}) + len(model.RELATIONSHIPS)
+
+
+def test_copies_are_quarantined_with_the_reason_of_their_place(spark, sf0001):
+    # Made-up payments: three copies each of a clean row, an orphan and a row without an order.
+    t = Tables(spark, sf0001)
+    known = t.orders.first()["order_id"]
+    payments = spark.createDataFrame([(o, 1, "boleto", 1, Decimal(5)) for o in (known, "nowhere", None) for _ in range(3)],
+                                     model.SCHEMAS[model.PAYMENTS])
+    frames = {model.ORDERS: t.orders, model.PAYMENTS: payments, model.LINES: t.lines.limit(0), model.REVIEWS: t.reviews.limit(0)}
+    out = run_dir(spark, "test_quarantine")
+    counts = {(r.table_name, r.reason): r.row_cnt for r in quality.quarantine_tables(spark, Tables(spark, frames=frames), out).collect()}
+    assert counts == {(model.PAYMENTS, "clean"): 1, (model.PAYMENTS, "exact_duplicate"): 4,
+                      (model.PAYMENTS, "orphan_order"): 1, (model.PAYMENTS, "null_key"): 3}
+    rejected = spark.read.parquet(f"{out}/{model.PAYMENTS}/quarantine")
+    assert rejected.columns == [*payments.columns, "reason"]
+    assert sorted((r.order_id or "", r.reason) for r in rejected.collect()) == sorted(
+        [("", "null_key")] * 3 + [(known, "exact_duplicate")] * 2 + [("nowhere", "exact_duplicate")] * 2 + [("nowhere", "orphan_order")])
