nearest_sellers: rank only places near enough to settle a buyer position

Symptom: The search for the nearest sellers spilled to disk while it sorted places by distance.
Evidence: It spilled 1205 MB on the large input, in two sorts. They got 24 and 22 million pairs of a buyer position and a place, most of them too far away to settle anything at that step.
Fix: Pairs beyond the distance that a step can settle are dropped in the join, before the sort. The first cubes are 800 m wide instead of 1.6 km, with one more step in all.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1352 -> 869 s, shuffle 1.76 -> 1.98 GB, spill 9.63 -> 3.09 GB, read 0.31 -> 0.29 GB, longest task 56 -> 30 s, peak JVM execution memory of a task 1084 -> 1084 MB; at 6 GB of input CPU 2837 -> 1740 s, shuffle 6.82 -> 7.41 GB, spill 24.93 -> 10.20 GB, read 1.47 -> 1.46 GB, longest task 126 -> 44 s, peak JVM execution memory of a task 1663 -> 1160 MB; with hot keys, at 1 GB of input CPU 1027 -> 812 s, shuffle 1.59 -> 1.77 GB, spill 8.26 -> 2.07 GB, read 0.30 -> 0.27 GB, longest task 39 -> 28 s, peak JVM execution memory of a task 1084 -> 1017 MB.

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from orderlens.functions.columns import EARTH_RADIUS_KM, haversine_km
 from orderlens.session import stored
 
-# Edges of the cubes in earth radii; the first is about 1.6 km. Two cubes of the last edge hold everything.
-EDGES = (0.00025, 0.001, 0.004, 0.016, 0.064, 0.256, 4.0)
+# Edges of the cubes in earth radii; the first is about 800 m. Two cubes of the last edge hold everything.
+EDGES = (0.000125, 0.0005, 0.002, 0.008, 0.032, 0.128, 0.512, 4.0)
 AXES = ("x", "y", "z")
 
 
@@ -39,6 +39,22 @@ def _cubes(df: DataFrame, edge: float, around: bool) -> DataFrame:
     return df.withColumn("cube", F.explode(F.array(*cubes)))
 
 
+def _within_reach(points: DataFrame, sites: DataFrame, edge: float) -> DataFrame:
+    """(cube, point, category, distance_km, place): the places near enough to settle a point with cubes of this edge.
+
+    A place outside the cubes around a point lies at least an edge away in a
+    straight line, so those in their corners beyond that distance can't settle
+    it either. They are left out before anything is sorted.
+    """
+    # A metre allows for rounding. The cubes of the last edge hold everything.
+    safe_km = 2 * EARTH_RADIUS_KM * math.asin(edge / 2) - 0.001 if edge < EDGES[-1] else math.inf
+    distance = F.round(haversine_km("p.lat", "p.lng", "s.lat", "s.lng"), 3)
+    # Few stored rows become many here; a merge join spreads them over tasks first.
+    return (_cubes(points, edge, around=False).alias("p").join(_cubes(sites, edge, around=True).hint("merge").alias("s"), ["category", "cube"])
+            .where(distance < safe_km)
+            .select("cube", "point", "category", distance.alias("distance_km"), F.explode("places").alias("place")))
+
+
 def nearest_places(points: DataFrame, places: DataFrame, k: int) -> DataFrame:
     """(point, category, rank, place, distance_km): the ``k`` nearest places of each category.
 
@@ -55,19 +71,14 @@ def nearest_places(points: DataFrame, places: DataFrame, k: int) -> DataFrame:
                         .select("point", "lat", "lng", F.explode("categories").alias("category")), "nearest_points")
     found = []
     for edge in EDGES:
-        # Few stored rows become many here; a merge join spreads them over tasks first.
-        near = (_cubes(open_pairs, edge, around=False).alias("p").join(_cubes(sites, edge, around=True).hint("merge").alias("s"), ["category", "cube"])
-                .select("cube", "point", "category", F.round(haversine_km("p.lat", "p.lng", "s.lat", "s.lng"), 3).alias("distance_km"),
-                        F.explode("places").alias("place")))
+        near = _within_reach(open_pairs, sites, edge)
         # A point has one cube, in which the join has gathered its places: they need no other shuffle.
         by_distance = Window.partitionBy("category", "cube", "point").orderBy("distance_km", "place")
         ranked = stored(near.withColumn("rank", F.row_number().over(by_distance)).where(F.col("rank") <= k).drop("cube"), "nearest_ranked")
         if edge == EDGES[-1]:
             found.append(ranked)
             break
-        # A place outside lies at least an edge away in a straight line; a metre allows for rounding.
-        safe_km = 2 * EARTH_RADIUS_KM * math.asin(edge / 2) - 0.001
-        final = ranked.where((F.col("rank") == k) & (F.col("distance_km") < safe_km)).select("point", "category")
+        final = ranked.where(F.col("rank") == k).select("point", "category")
         found.append(ranked.join(final, ["point", "category"], "left_semi"))
         open_pairs = stored(open_pairs.join(final, ["point", "category"], "left_anti"), "nearest_points")
     return reduce(DataFrame.unionByName, found).select("point", "category", "rank", "place", "distance_km")

@@ -44,3 +44,13 @@ def test_points_in_a_crowded_city_meet_only_places_nearby(spark):
     edge = nearest.EDGES[0]
     met = nearest._cubes(city, edge, around=False).join(nearest._cubes(city, edge, around=True), "cube").count()
     assert 400 < met < 400 * 400 / 5
+
+
+def test_only_places_that_can_settle_a_point_are_ranked(spark):
+    # The same made-up city, in which every position is a buyer's and a seller's.
+    city = [(f"{i:03}", (i % 20) * 0.009, (i // 20) * 0.009) for i in range(400)]
+    points = spark.createDataFrame([(*c, "a") for c in city], "point string, lat double, lng double, category string")
+    sites = spark.createDataFrame([("a", [name], *at) for name, *at in city], "category string, places array<string>, lat double, lng double")
+    near = nearest._within_reach(points, sites, 0.0005).select("point", "place").collect()
+    reach = 0.0005 * 6371 - 0.001
+    assert len(near) == sum(km(a, b) < reach for _, *a in city for _, *b in city)
